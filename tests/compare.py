@@ -1,0 +1,45 @@
+"""Multiset comparison of a Spark result with a pandas frame."""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+
+
+def _norm_value(x):
+    if x is None:
+        return None
+    if isinstance(x, float):
+        if math.isnan(x):
+            return None
+        if x.is_integer():
+            return str(int(x))
+        return repr(round(x, 9))
+    if x is pd.NaT or x is pd.NA:
+        return None
+    if hasattr(x, "isoformat"):
+        s = x.isoformat()
+        return s[:10] if s.endswith("T00:00:00") else s
+    if hasattr(x, "item"):
+        return _norm_value(x.item())
+    if isinstance(x, bool):
+        return str(x)
+    if isinstance(x, int):
+        return str(x)
+    return str(x)
+
+
+def rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
+    out = []
+    for rec in df[cols].itertuples(index=False, name=None):
+        out.append(tuple(_norm_value(v) for v in rec))
+    return sorted(out, key=lambda t: tuple("" if v is None else v for v in t))
+
+
+def assert_same(spark_df, expected: pd.DataFrame, cols: list[str] | None = None):
+    got = spark_df.toPandas()
+    cols = cols or list(got.columns)
+    g, e = rows(got, cols), rows(expected, cols)
+    assert len(g) == len(e), f"row counts differ: got {len(g)}, expected {len(e)}"
+    assert g == e

@@ -1,0 +1,29 @@
+"""The Spark model layers agree with the plain-SQL statement of each rule."""
+
+import duckdb
+import pytest
+
+from compare import assert_same
+from fixturelake import jobs
+from fixturelake.operators import model_sql
+
+TABLES = ["raw_matches", "raw_teams", "raw_standings", "competitions", "responses", "load_runs"]
+
+
+@pytest.fixture(scope="module")
+def con(small_root):
+    c = duckdb.connect()
+    for t in TABLES:
+        c.execute(f"create view {t} as select * from read_parquet('{small_root}/{t}.parquet')")
+    return c
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("stg_matches", model_sql.STG_MATCHES_SQL),
+    ("int_matches", model_sql.INT_MATCHES_SQL),
+    ("fact_team_matches", model_sql.FACT_TEAM_MATCHES_SQL),
+    ("fact_standings", model_sql.FACT_STANDINGS_SQL),
+])
+def test_matches_sql(spark, small_root, con, name, sql):
+    df = getattr(jobs, name)(spark, small_root)
+    assert_same(df, con.sql(sql).df())
