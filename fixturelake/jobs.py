@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fixturelake import schemas as _schemas
 from fixturelake import session
 from fixturelake.model import Model
 from fixturelake.operators import standings as S
 from fixturelake.operators import marts as M
+from fixturelake.operators import quality as Q
+from fixturelake.operators import serving as V
 from fixturelake.operators import staging
+from fixturelake.sources.tables import read_table
 
 
 def _model(spark: SparkSession, root: str) -> Model:
@@ -171,3 +175,140 @@ def league_position(spark, root):
 
 def fact_standings(spark, root):
     return _model(spark, root).fact_standings
+
+
+# ----- data-quality checks ------------------------------------------------
+
+
+
+def _check_models(m: Model):
+    """Models by name, each built only when a check asks for it."""
+    return m.layers()
+
+
+def check_not_null(spark, root):
+    return Q.check_not_null(_check_models(_model(spark, root)), Q.NOT_NULL_COLUMNS)
+
+
+def check_unique(spark, root):
+    return Q.check_unique(_check_models(_model(spark, root)), Q.UNIQUE_COLUMNS)
+
+
+def check_unique_combination(spark, root):
+    return Q.check_unique_combination(_check_models(_model(spark, root)), Q.UNIQUE_GRAINS)
+
+
+def check_accepted_values(spark, root):
+    return Q.check_accepted_values(_check_models(_model(spark, root)), Q.ACCEPTED_VALUES)
+
+
+def check_relationships(spark, root):
+    return Q.check_relationships(_check_models(_model(spark, root)), Q.RELATIONSHIPS)
+
+
+def check_contract(spark, root):
+    m = _model(spark, root)
+    contracts = {k: _schemas.struct(v) for k, v in _schemas.MART_CONTRACTS.items()}
+    return Q.check_contract(m.spark, m.marts(), contracts)
+
+
+def check_scores_never_negative(spark, root):
+    return Q.check_scores_never_negative(_model(spark, root).fact_matches)
+
+
+def check_results_have_scores(spark, root):
+    return Q.check_results_have_scores(_model(spark, root).fact_matches)
+
+
+def check_winner_matches_score(spark, root):
+    return Q.check_winner_matches_score(_model(spark, root).fact_matches)
+
+
+def check_season_attributes(spark, root):
+    return Q.check_season_attributes(_model(spark, root).stg_matches)
+
+
+def check_points_consistent(spark, root):
+    return Q.check_points_consistent(_model(spark, root).fact_standings)
+
+
+def check_snapshots_move_forward(spark, root):
+    return Q.check_snapshots_move_forward(_model(spark, root).fact_standings)
+
+
+def check_fixtures_complete(spark, root):
+    m = _model(spark, root)
+    return Q.check_fixtures_complete(m.fact_matches, m.fact_team_matches)
+
+
+def check_goals_plausible(spark, root):
+    return Q.check_goals_plausible(_model(spark, root).fact_matches)
+
+
+def check_matchdays_contiguous(spark, root):
+    return Q.check_matchdays_contiguous(_model(spark, root).fact_standings)
+
+
+def without_awarded(spark, root):
+    m = _model(spark, root)
+    return Q.without_awarded(m.fact_standings, m.fact_team_matches)
+
+
+def comparable_seasons(spark, root):
+    m = _model(spark, root)
+    return Q.comparable_seasons(m.fact_standings, m.stg_standings)
+
+
+def reconcile_standings(spark, root):
+    m = _model(spark, root)
+    return Q.reconcile_standings(m.fact_standings, m.fact_team_matches, m.stg_standings)
+
+
+DEFAULT_NOW = "2026-11-22 06:00:00"
+
+
+def source_freshness(spark, root, now: str = DEFAULT_NOW):
+    return Q.source_freshness(read_table(spark, root, "load_runs"), now)
+
+
+# ----- serving --------------------------------------------------------------
+
+DEFAULT_AS_OF = "2026-11-01"
+
+
+def match_details(spark, root):
+    m = _model(spark, root)
+    return V.match_details(m.fact_matches, m.dim_competitions, m.dim_seasons, m.dim_teams)
+
+
+def team_measures(spark, root):
+    return V.team_measures(_model(spark, root).league_results)
+
+
+def team_form(spark, root, n: int = 5):
+    return V.team_form(_model(spark, root).league_results, n)
+
+
+def match_measures(spark, root):
+    return V.match_measures(_model(spark, root).fact_matches)
+
+
+def standings_as_of(spark, root, as_of: str = DEFAULT_AS_OF):
+    return V.standings_as_of(_model(spark, root).fact_standings, as_of)
+
+
+def latest_snapshot(spark, root):
+    m = _model(spark, root)
+    return V.latest_snapshot(m.fact_standings, m.stg_standings)
+
+
+def recent_runs(spark, root, n: int = 5):
+    return V.recent_runs(read_table(spark, root, "load_runs"), n)
+
+
+def table_counts(spark, root):
+    """Row counts of the stored raw tables, the run log and the seven marts."""
+    m = _model(spark, root)
+    tables = {"raw_teams": m.raw_teams, "raw_matches": m.raw_matches, "raw_standings": m.raw_standings,
+              "load_runs": read_table(spark, root, "load_runs"), **m.marts()}
+    return Q.table_counts(tables)

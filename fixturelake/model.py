@@ -7,6 +7,7 @@ instance, so composite jobs reuse one plan per layer.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,8 +90,34 @@ class Model:
     def fact_standings(self) -> DataFrame:
         return standings.fact_standings(self.fact_team_matches)
 
+    def layers(self) -> "Layers":
+        """Every layer by name, built lazily on first lookup."""
+        return Layers(self)
+
     def marts(self) -> dict[str, DataFrame]:
         """The seven published marts, by name."""
         return {name: getattr(self, name) for name in
                 ["dim_competitions", "dim_teams", "dim_seasons", "dim_date", "fact_matches",
                  "fact_team_matches", "fact_standings"]}
+
+
+class Layers(Mapping):
+    """Read-only name -> DataFrame view of a ``Model``, built on lookup."""
+
+    NAMES = ("competitions", "raw_teams", "raw_matches", "raw_standings", "stg_matches", "stg_teams",
+             "stg_standings", "int_matches", "int_seasons", "dim_competitions", "dim_teams", "dim_seasons",
+             "dim_date", "fact_matches", "fact_team_matches", "fact_standings")
+
+    def __init__(self, model: Model):
+        self._model = model
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.NAMES:
+            raise KeyError(name)
+        return getattr(self._model, name)
+
+    def __iter__(self):
+        return iter(self.NAMES)
+
+    def __len__(self) -> int:
+        return len(self.NAMES)
