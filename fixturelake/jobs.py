@@ -312,3 +312,195 @@ def table_counts(spark, root):
     tables = {"raw_teams": m.raw_teams, "raw_matches": m.raw_matches, "raw_standings": m.raw_standings,
               "load_runs": read_table(spark, root, "load_runs"), **m.marts()}
     return Q.table_counts(tables)
+
+
+# ----- ingestion ------------------------------------------------------------
+
+from fixturelake.operators import ingest as I  # noqa: E402
+from fixturelake.operators import merge as MG  # noqa: E402
+from fixturelake.plans import load as L  # noqa: E402
+from fixturelake.plans import pipeline as P  # noqa: E402
+from fixturelake.sources.landing import landed_responses  # noqa: E402
+
+
+def _landed(spark, root):
+    session.prepare(spark)
+    return landed_responses(read_table(spark, root, "responses"))
+
+
+def _batch_time() -> F.Column:
+    """The batch stamp of a landed response: its drop date at 04:00."""
+    return F.to_timestamp_ntz(F.concat(F.col("drop_date").cast("string"), F.lit(" 04:00:00")))
+
+
+def validate_teams(spark, root):
+    return I.validate(_landed(spark, root), "teams")
+
+
+def validate_matches(spark, root):
+    return I.validate(_landed(spark, root), "matches")
+
+
+def validate_standings(spark, root):
+    return I.validate(_landed(spark, root), "standings")
+
+
+def _valid_known(spark, root, responses=None):
+    responses = responses if responses is not None else _landed(spark, root)
+    return L.loadable(responses, read_table(spark, root, "competitions"), allow_null_ids=True)
+
+
+def explode_teams(spark, root, loaded_at=None):
+    v = _valid_known(spark, root)
+    return I.explode_teams(v, loaded_at if loaded_at is not None else _batch_time())
+
+
+def explode_matches(spark, root, loaded_at=None):
+    v = _valid_known(spark, root)
+    return I.explode_matches(v, loaded_at if loaded_at is not None else _batch_time())
+
+
+def explode_standings(spark, root, loaded_at=None):
+    v = _valid_known(spark, root)
+    return I.explode_standings(v, loaded_at if loaded_at is not None else _batch_time())
+
+
+def select_scope(spark, root, codes=None, endpoints=("teams", "matches", "standings"), season=None):
+    comps = read_table(spark, root, "competitions")
+    if codes is None:
+        wanted = comps.select("competition_code")
+        codes_list = None
+    else:
+        codes_list = [c.strip().upper() for c in codes]
+        wanted = spark.createDataFrame([(c,) for c in codes_list], "competition_code string")
+    unknown = wanted.join(comps, "competition_code", "left_anti").limit(20).collect()
+    if unknown:
+        raise ValueError(f"unknown competition codes: {sorted(r[0] for r in unknown)}")
+    landed = _landed(spark, root)
+    season_match = F.col("season_year").isNull() if season is None else (F.col("season_year") == season)
+    scoped = landed.where(F.col("endpoint").isin(*endpoints) & season_match)
+    scoped = scoped.join(wanted, "competition_code", "left_semi")
+    return scoped.select("path", "drop_date", "competition_code", "endpoint", "season_year")
+
+
+def canonical_payload(spark, root):
+    return MG.canonical_payloads(read_table(spark, root, "raw_matches"), read_table(spark, root, "raw_teams"))
+
+
+def _batch(spark, root, drop):
+    landed = _landed(spark, root)
+    if drop is None:
+        drop = landed.agg(F.min("drop_date")).collect()[0][0]
+    return landed.where(F.col("drop_date") == F.lit(drop).cast("date")), drop
+
+
+def _incoming_matches(spark, root, drop):
+    batch, drop = _batch(spark, root, drop)
+    rows = I.explode_matches(_valid_known(spark, root, batch), L.batch_loaded_at(_as_date(drop)))
+    return rows
+
+
+def _as_date(d):
+    import datetime as _dt
+    return d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d))
+
+
+def changed_rows(spark, root, drop=None):
+    incoming = MG.latest_incoming(_incoming_matches(spark, root, drop), "match")
+    return MG.changed_rows(read_table(spark, root, "raw_matches"), incoming, "match").select("match_id", "change")
+
+
+def stale_matches(spark, root, drop=None):
+    return MG.stale_matches(read_table(spark, root, "raw_matches"), _incoming_matches(spark, root, drop))
+
+
+def guard_deletes(spark, root, drop=None, limit: int = MG.DELETE_LIMIT):
+    batch, drop = _batch(spark, root, drop)
+    ok = _valid_known(spark, root, batch).where(F.col("endpoint") == "matches")
+    rows = I.explode_matches(ok, L.batch_loaded_at(_as_date(drop)))
+    stale = MG.stale_matches(read_table(spark, root, "raw_matches"), rows)
+    return MG.guard_deletes(ok, stale, limit)
+
+
+def upsert_changed(spark, root, drop=None):
+    incoming = MG.latest_incoming(_incoming_matches(spark, root, drop), "match")
+    stored = read_table(spark, root, "raw_matches")
+    changed = MG.changed_rows(stored, incoming, "match")
+    return MG.upsert(stored, changed, "match")
+
+
+def load_batch(spark, root, drop=None):
+    batch, drop = _batch(spark, root, drop)
+    failures = L.batch_failures(batch, read_table(spark, root, "competitions"),
+                                read_table(spark, root, "raw_matches"), L.batch_loaded_at(_as_date(drop)))
+    return failures.select("path", "endpoint", "problem").dropDuplicates(["path"])
+
+
+def nightly_load(spark, root):
+    return P.loaded(spark, root).runs()
+
+
+def record_run(spark, root):
+    w = P.loaded(spark, root)
+    _ = w.results
+    return w.store.table("load_runs").select(
+        "run_id", "started_at", "status", "endpoints_loaded", "rows_received", "rows_changed", "rows_deleted",
+        "failures")
+
+
+def bootstrap_load(spark, root):
+    w = P.loaded(spark, root, bootstrap=True)
+    _ = w.results
+    return P.table_counts(w.store)
+
+
+# ----- incremental standings -------------------------------------------------
+
+from fixturelake.plans import refresh as R  # noqa: E402
+
+
+def _stored_and_new(spark, root):
+    w = P.loaded(spark, root)
+    stored = w.before().fact_standings
+    new_tm = w.after().fact_team_matches
+    return w, stored, new_tm
+
+
+def seasons_past_watermark(spark, root):
+    _, stored, tm = _stored_and_new(spark, root)
+    return R.seasons_past_watermark(tm, stored)
+
+
+def result_count_drift(spark, root):
+    _, stored, tm = _stored_and_new(spark, root)
+    return R.result_count_drift(tm, stored)
+
+
+def changed_seasons(spark, root):
+    w, stored, tm = _stored_and_new(spark, root)
+    return R.changed_seasons(tm, stored, w.deleted_seasons())
+
+
+def restrict_to_seasons(spark, root):
+    w, stored, tm = _stored_and_new(spark, root)
+    seasons = R.changed_seasons(tm, stored, w.deleted_seasons())
+    return R.restrict_to_seasons(tm, seasons).select(
+        "match_id", "is_home", "team_id", "competition_code", "season_id", "_loaded_at")
+
+
+def replace_seasons(spark, root):
+    w, stored, tm = _stored_and_new(spark, root)
+    seasons = R.changed_seasons(tm, stored, w.deleted_seasons()).checkpoint(eager=True)
+    rebuilt = S.fact_standings(R.restrict_to_seasons(tm, seasons))
+    return R.replace_seasons(stored, rebuilt, seasons).select(
+        "competition_code", "season_id", "team_id", "matchday", "as_of_date", "played", "points", "position",
+        "_loaded_at")
+
+
+def refresh_standings(spark, root, full: bool = False):
+    """Stores the league table over the given tables, loads every landed
+    batch, then refreshes the stored table incrementally."""
+    w, stored, tm = _stored_and_new(spark, root)
+    table = R.StandingsTable(spark, session.scratch_path(spark, "fact-standings"))
+    table.write_full(stored)
+    return table.refresh(tm, w.deleted_seasons(), full=full)
