@@ -504,3 +504,48 @@ def refresh_standings(spark, root, full: bool = False):
     table = R.StandingsTable(spark, session.scratch_path(spark, "fact-standings"))
     table.write_full(stored)
     return table.refresh(tm, w.deleted_seasons(), full=full)
+
+
+# ----- publishing and restarts -------------------------------------------------
+
+from fixturelake.plans import publish as PB  # noqa: E402
+from fixturelake.plans.store import RAW_TABLES, RawStore  # noqa: E402
+
+
+def export_marts(spark, root, out: str | None = None):
+    """Publishes the seven marts under ``out`` (a new folder by default)."""
+    out = out or session.scratch_path(spark, "published-marts")
+    return PB.export_marts(spark, _model(spark, root).marts(), out)
+
+
+def build_marts(spark, root, out: str | None = None):
+    """Builds, checks and publishes the marts; the freshness grade is advisory."""
+    out = out or session.scratch_path(spark, "published-marts")
+    return PB.build_marts(spark, _model(spark, root), out)
+
+
+def rerun_load_after_stop(spark, root, stop_drop=None, tables_written: int = 2):
+    """Stops a load after ``tables_written`` raw tables of one batch, restarts
+    it, and compares the final raw state with an unbroken load."""
+    unbroken = P.loaded(spark, root)
+    results = unbroken.results
+    if stop_drop is None:
+        accepted = [r.drop_date for r in results if r.status == "success"]
+        stop_drop = accepted[len(accepted) // 2] if accepted else None
+    broken = RawStore(spark, session.scratch_path(spark, "raw-store-restart"))
+    broken.seed({n: unbroken.given(n) for n in RAW_TABLES}, unbroken.given("load_runs"))
+    try:
+        L.nightly_load(spark, broken, unbroken.responses, unbroken.competitions,
+                       stop_at=(stop_drop, tables_written) if stop_drop is not None else None)
+    except L.StopLoad:
+        L.nightly_load(spark, broken, unbroken.responses, unbroken.competitions)
+    frames = []
+    for name in RAW_TABLES:
+        a, b = unbroken.store.table(name), broken.table(name)
+        n = a.agg(F.count(F.lit(1)).alias("n_rows"))
+        d = (a.exceptAll(b).unionByName(b.exceptAll(a))).agg(F.count(F.lit(1)).alias("n_differences"))
+        frames.append(n.crossJoin(d).select(F.lit(name).alias("table_name"), "n_rows", "n_differences"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
