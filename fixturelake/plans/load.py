@@ -112,61 +112,88 @@ class StopLoad(Exception):
     """Raised by the ``stop_after`` hook to simulate a load cut off mid-batch."""
 
 
-def apply_batch(spark: SparkSession, store: RawStore, responses: DataFrame, competitions: DataFrame,
-                drop_date: dt.date, limit: int = merge.DELETE_LIMIT, stop_after: int | None = None) -> BatchResult:
+class PreparedLanding:
+    """Landed responses checked and flattened once for every batch.
+
+    Validation does not depend on stored state, so every body is parsed,
+    checked and exploded in one pass and checkpointed; each batch then
+    filters its drop date.  Only the delete guard depends on state and is
+    evaluated per batch.
+    """
+
+    def __init__(self, responses: DataFrame, competitions: DataFrame):
+        stamp = F.to_timestamp_ntz(F.concat(F.col("drop_date").cast("string"), F.lit(" 04:00:00")))
+        checked = precheck(responses, competitions).withColumn("_stamp", stamp)
+        checked = ingest.parsed(checked).checkpoint(eager=True)
+        self.checked = checked.drop("_v", "body")
+        ok = checked.where(F.col("problem").isNull())
+        st = F.col("_stamp")
+        self.rows = {
+            "raw_teams": ingest.explode_teams(ok, st).join(ok.select("path", "drop_date"), "path"),
+            "raw_matches": ingest.explode_matches(ok, st).join(ok.select("path", "drop_date"), "path"),
+            "raw_standings": ingest.explode_standings(ok, st).join(ok.select("path", "drop_date"), "path"),
+        }
+        self.rows = {k: v.checkpoint(eager=True) for k, v in self.rows.items()}
+
+    def drops(self) -> list[dt.date]:
+        return drop_dates(self.checked)
+
+    def batch(self, drop_date: dt.date):
+        d = F.col("drop_date") == F.lit(drop_date)
+        return self.checked.where(d), {k: v.where(d) for k, v in self.rows.items()}
+
+
+def apply_batch(spark: SparkSession, store: RawStore, prepared: PreparedLanding, drop_date: dt.date,
+                limit: int = merge.DELETE_LIMIT, stop_after: int | None = None) -> BatchResult:
     """Gates and applies one batch to ``store``; returns its run-log figures.
 
     ``stop_after`` (tests only) stops after that many raw tables are written.
     """
-    loaded_at = batch_loaded_at(drop_date)
+    checked, exploded = prepared.batch(drop_date)
     stored = {name: store.table(name) for name in RAW_TABLES}
-    failures = [r.asDict() for r in
-                batch_failures(responses, competitions, stored["raw_matches"], loaded_at, limit).collect()]
+    stale = merge.stale_matches(stored["raw_matches"], exploded["raw_matches"]).checkpoint(eager=True)
+    refused = (stale.groupBy("path", "competition_code").agg(F.count(F.lit(1)).alias("n"))
+               .where(F.col("n") > limit)
+               .select("path", "competition_code", F.lit("matches").alias("endpoint"),
+                       F.lit("too_many_deletes").alias("problem")))
+    fails = checked.where(F.col("problem").isNotNull()).select(*FAILURE_COLUMNS).unionByName(refused)
+    failures = [r.asDict() for r in fails.collect()]
     if failures:
         return BatchResult(drop_date, "failed", failures=failure_text(failures))
 
-    ok = loadable(responses, competitions).checkpoint(eager=True)
-    exploded = {
-        "raw_teams": ingest.explode_teams(ok, loaded_at),
-        "raw_matches": ingest.explode_matches(ok, loaded_at),
-        "raw_standings": ingest.explode_standings(ok, loaded_at),
-    }
-    received = sum(r[0] for r in exploded["raw_teams"].agg(F.count(F.lit(1))).unionAll(
+    figures = (checked.agg(F.count_distinct("path").alias("n")).unionAll(
+        exploded["raw_teams"].agg(F.count(F.lit(1)))).unionAll(
         exploded["raw_matches"].agg(F.count(F.lit(1)))).unionAll(
         exploded["raw_standings"].agg(F.count(F.lit(1)))).collect())
-    endpoints = ok.select("path").distinct().count()
+    endpoints, received = figures[0][0], sum(r[0] for r in figures[1:])
 
-    changed, touched = {}, {}
+    changed = {}
     for name in RAW_TABLES:
         entity = ENTITY_OF_TABLE[name]
         incoming = merge.latest_incoming(exploded[name], entity)
         changed[name] = merge.changed_rows(stored[name], incoming, entity).checkpoint(eager=True)
     incoming_ids = exploded["raw_matches"].where(F.col("match_id").isNotNull()).select("match_id").distinct()
-    stale = merge.stale_matches(stored["raw_matches"], exploded["raw_matches"])
     deleted = (stale.select("match_id", "competition_code", "season_id").distinct()
                .join(incoming_ids, "match_id", "left_anti")).checkpoint(eager=True)
-
-    n_changed = 0
-    for name in RAW_TABLES:
-        key = merge.KEYS[ENTITY_OF_TABLE[name]]
-        ch = changed[name]
-        n_changed += ch.count()
-        codes = ch.select("competition_code")
-        moved = stored[name].join(ch.select(*key), key, "left_semi").select("competition_code")
-        codes = codes.unionByName(moved)
-        if name == "raw_matches":
-            codes = codes.unionByName(deleted.select("competition_code"))
-        touched[name] = codes.distinct()
-    n_deleted = deleted.count()
+    counts = [r[0] for r in changed["raw_teams"].agg(F.count(F.lit(1))).unionAll(
+        changed["raw_matches"].agg(F.count(F.lit(1)))).unionAll(
+        changed["raw_standings"].agg(F.count(F.lit(1)))).unionAll(
+        deleted.agg(F.count(F.lit(1)))).collect()]
+    n_changed, n_deleted = sum(counts[:3]), counts[3]
 
     written = 0
-    for name in RAW_TABLES:
+    for i, name in enumerate(RAW_TABLES):
         entity = ENTITY_OF_TABLE[name]
-        part = stored[name].join(touched[name], "competition_code", "left_semi")
+        key = merge.KEYS[entity]
         dels = deleted.select("match_id") if name == "raw_matches" else None
-        new_rows = merge.upsert(part, changed[name], entity, dels)
-        if not changed[name].isEmpty() or (dels is not None and n_deleted):
-            store.replace_partitions(name, new_rows)
+        if counts[i] or (dels is not None and n_deleted):
+            ch = changed[name]
+            codes = ch.select("competition_code").unionByName(
+                stored[name].join(ch.select(*key), key, "left_semi").select("competition_code"))
+            if dels is not None:
+                codes = codes.unionByName(deleted.select("competition_code"))
+            part = stored[name].join(codes.distinct(), "competition_code", "left_semi")
+            store.replace_partitions(name, merge.upsert(part, ch, entity, dels))
         written += 1
         if stop_after is not None and written >= stop_after:
             raise StopLoad(f"stopped after {written} tables of {drop_date}")
@@ -192,15 +219,14 @@ def nightly_load(spark: SparkSession, store: RawStore, responses: DataFrame, com
     from the batch it was stopped in.  ``stop_at`` = (drop_date, n_tables)
     cuts a load off mid-batch (used to test restarts).
     """
-    landed = responses.checkpoint(eager=True)
+    prepared = PreparedLanding(responses, competitions)
     done = store.loaded_drops() if resume else set()
     results = []
-    for d in drop_dates(landed):
+    for d in prepared.drops():
         if d.isoformat() in done:
             continue
-        batch = landed.where(F.col("drop_date") == F.lit(d))
         stop = stop_at[1] if stop_at is not None and stop_at[0] == d else None
-        res = apply_batch(spark, store, batch, competitions, d, limit, stop)
+        res = apply_batch(spark, store, prepared, d, limit, stop)
         store.append_runs(spark.createDataFrame([res.run_row()], schemas.struct(schemas.LOAD_RUNS)))
         results.append(res)
     return results

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixturelake import schemas, session
+from fixturelake import schemas
 
 PARTITION = "competition_code"
 RAW_TABLES = ("raw_teams", "raw_matches", "raw_standings")
@@ -53,14 +53,12 @@ class RawStore:
         """Overwrites the competition partitions present in ``rows``.
 
         ``rows`` must hold the complete new contents of each partition it
-        touches.  It is staged first because it is usually computed from
-        the table being replaced.
+        touches.  It may be computed from the table itself: with dynamic
+        overwrite the tasks write to a staging folder and the touched
+        partition folders are swapped only at job commit, after every read.
         """
-        staged_path = session.scratch_path(self.spark, f"stage-{name}")
         cols = schemas.struct(self._schema(name)).fieldNames()
-        rows.select(*cols).write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.schema(schemas.struct(self._schema(name))).parquet(staged_path)
-        (staged.select(*cols).repartition(PARTITION).write.mode("overwrite")
+        (rows.select(*cols).repartition(PARTITION).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(self.path(name)))
 
     def append_runs(self, rows: DataFrame) -> None:
