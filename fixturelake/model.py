@@ -19,8 +19,9 @@ from fixturelake.sources.tables import read_table
 
 class Model:
     def __init__(self, spark: SparkSession, raw_teams: DataFrame, raw_matches: DataFrame,
-                 raw_standings: DataFrame, competitions: DataFrame):
+                 raw_standings: DataFrame, competitions: DataFrame, materialize: bool = True):
         self.spark = session.prepare(spark)
+        self.materialize = materialize
         self.raw_teams = raw_teams
         self.raw_matches = raw_matches
         self.raw_standings = raw_standings
@@ -34,7 +35,10 @@ class Model:
     # staging
     @cached_property
     def stg_matches(self) -> DataFrame:
-        return staging.stg_matches(self.raw_matches)
+        """Typed matches.  With ``materialize`` the parsed layer is checkpointed
+        once, so the marts and checks built on it never re-parse the JSON."""
+        stg = staging.stg_matches(self.raw_matches)
+        return stg.checkpoint(eager=True) if self.materialize else stg
 
     @cached_property
     def stg_teams(self) -> DataFrame:

@@ -82,16 +82,22 @@ def check_accepted_values(models: dict[str, DataFrame], lists: list[tuple[str, s
 def check_relationships(models: dict[str, DataFrame], links: list[tuple[str, str, str, str]]) -> DataFrame:
     """(model, column_name, value, n_rows) for non-null foreign keys with no parent.
 
-    Child keys are counted first (a partial aggregate), so the anti join
-    sees one row per distinct key.
+    All references to one parent key are unioned and counted per value (a
+    partial aggregate), then meet that parent in a single anti join, so the
+    check costs one join per parent, not one per link.
     """
-    frames = []
+    by_parent: dict[tuple[str, str], list[tuple[str, str]]] = {}
     for child, col, parent, key in links:
-        keys = models[child].where(F.col(col).isNotNull()).groupBy(col).count()
-        parents = models[parent].select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
-        orphans = keys.join(parents, col, "left_anti")
-        frames.append(orphans.select(F.lit(child).alias("model"), F.lit(col).alias("column_name"),
-                                     _as_text(col).alias("value"), F.col("count").alias("n_rows")))
+        by_parent.setdefault((parent, key), []).append((child, col))
+    frames = []
+    for (parent, key), children in by_parent.items():
+        refs = _union([models[child].where(F.col(col).isNotNull())
+                       .select(F.lit(child).alias("model"), F.lit(col).alias("column_name"), F.col(col).alias("_k"))
+                       for child, col in children])
+        counted = refs.groupBy("model", "column_name", "_k").agg(F.count(F.lit(1)).alias("n_rows"))
+        parents = models[parent].select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        orphans = counted.join(parents, "_k", "left_anti")
+        frames.append(orphans.select("model", "column_name", F.col("_k").cast("string").alias("value"), "n_rows"))
     return _union(frames)
 
 
