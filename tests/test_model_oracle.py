@@ -10,11 +10,16 @@ from fixturelake.operators import model_sql
 TABLES = ["raw_matches", "raw_teams", "raw_standings", "competitions", "responses", "load_runs"]
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def root(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def con(small_root):
+def con(root):
     c = duckdb.connect()
     for t in TABLES:
-        c.execute(f"create view {t} as select * from read_parquet('{small_root}/{t}.parquet')")
+        c.execute(f"create view {t} as select * from read_parquet('{root}/{t}.parquet')")
     return c
 
 
@@ -23,7 +28,32 @@ def con(small_root):
     ("int_matches", model_sql.INT_MATCHES_SQL),
     ("fact_team_matches", model_sql.FACT_TEAM_MATCHES_SQL),
     ("fact_standings", model_sql.FACT_STANDINGS_SQL),
+    ("stg_teams", model_sql.STG_TEAMS_SQL),
+    ("stg_standings", model_sql.STG_STANDINGS_SQL),
+    ("int_seasons", model_sql.INT_SEASONS_SQL),
+    ("dim_seasons", model_sql.DIM_SEASONS_SQL),
+    ("dim_competitions", model_sql.DIM_COMPETITIONS_SQL),
+    ("dim_teams", model_sql.DIM_TEAMS_SQL),
+    ("calendar_bounds", model_sql.CALENDAR_BOUNDS_SQL),
+    ("fact_matches", model_sql.FACT_MATCHES_SQL),
+    ("normalise_status", model_sql.NORMALISE_STATUS_SQL),
+    ("side_result", model_sql.SIDE_RESULT_SQL),
+    ("league_results", model_sql.LEAGUE_RESULTS_SQL),
+    ("round_progress", model_sql.ROUND_PROGRESS_SQL),
+    ("round_medians", model_sql.ROUND_MEDIANS_SQL),
+    ("latest_round", model_sql.LATEST_ROUND_SQL),
+    ("season_bounds", model_sql.SEASON_BOUNDS_SQL),
+    ("team_measures", model_sql.TEAM_MEASURES_SQL),
+    ("match_measures", model_sql.MATCH_MEASURES_SQL),
+    ("check_scores_never_negative", model_sql.CHECK_SCORES_NEVER_NEGATIVE_SQL),
+    ("check_results_have_scores", model_sql.CHECK_RESULTS_HAVE_SCORES_SQL),
+    ("check_winner_matches_score", model_sql.CHECK_WINNER_MATCHES_SCORE_SQL),
+    ("check_season_attributes", model_sql.CHECK_SEASON_ATTRIBUTES_SQL),
+    ("check_points_consistent", model_sql.CHECK_POINTS_CONSISTENT_SQL),
+    ("check_matchdays_contiguous", model_sql.CHECK_MATCHDAYS_CONTIGUOUS_SQL),
+    ("standings_as_of", model_sql.STANDINGS_AS_OF_SQL),
+    ("source_freshness", model_sql.SOURCE_FRESHNESS_SQL),
 ])
-def test_matches_sql(spark, small_root, con, name, sql):
-    df = getattr(jobs, name)(spark, small_root)
+def test_matches_sql(spark, root, con, name, sql):
+    df = getattr(jobs, name)(spark, root)
     assert_same(df, con.sql(sql).df())
