@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 from fixturelake import schemas as _schemas
 from fixturelake import session
 from fixturelake.model import Model
-from fixturelake.operators import standings as S
+from fixturelake.operators import ingest as I
 from fixturelake.operators import marts as M
+from fixturelake.operators import merge as MG
 from fixturelake.operators import quality as Q
 from fixturelake.operators import serving as V
 from fixturelake.operators import staging
+from fixturelake.operators import standings as S
+from fixturelake.plans import load as L
+from fixturelake.plans import pipeline as P
+from fixturelake.plans import publish as PB
+from fixturelake.plans import refresh as R
+from fixturelake.plans.store import RAW_TABLES, RawStore
+from fixturelake.sources.landing import landed_responses
 from fixturelake.sources.tables import read_table
 
 
@@ -316,11 +324,6 @@ def table_counts(spark, root):
 
 # ----- ingestion ------------------------------------------------------------
 
-from fixturelake.operators import ingest as I  # noqa: E402
-from fixturelake.operators import merge as MG  # noqa: E402
-from fixturelake.plans import load as L  # noqa: E402
-from fixturelake.plans import pipeline as P  # noqa: E402
-from fixturelake.sources.landing import landed_responses  # noqa: E402
 
 
 def _landed(spark, root):
@@ -456,7 +459,6 @@ def bootstrap_load(spark, root):
 
 # ----- incremental standings -------------------------------------------------
 
-from fixturelake.plans import refresh as R  # noqa: E402
 
 
 def _stored_and_new(spark, root):
@@ -508,8 +510,6 @@ def refresh_standings(spark, root, full: bool = False):
 
 # ----- publishing and restarts -------------------------------------------------
 
-from fixturelake.plans import publish as PB  # noqa: E402
-from fixturelake.plans.store import RAW_TABLES, RawStore  # noqa: E402
 
 
 def export_marts(spark, root, out: str | None = None):
