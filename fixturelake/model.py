@@ -28,9 +28,10 @@ class Model:
         self.competitions = competitions
 
     @classmethod
-    def from_root(cls, spark: SparkSession, root: str) -> "Model":
+    def from_root(cls, spark: SparkSession, root: str, materialize: bool = True) -> "Model":
         return cls(spark, read_table(spark, root, "raw_teams"), read_table(spark, root, "raw_matches"),
-                   read_table(spark, root, "raw_standings"), read_table(spark, root, "competitions"))
+                   read_table(spark, root, "raw_standings"), read_table(spark, root, "competitions"),
+                   materialize)
 
     # staging
     @cached_property

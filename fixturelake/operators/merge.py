@@ -95,14 +95,16 @@ def stale_matches(stored: DataFrame, incoming_rows: DataFrame) -> DataFrame:
 
     ``incoming_rows`` are exploded match rows (path, match_id, competition
     code, season_id).  A response covers the distinct non-null season ids of
-    its elements, for the competition in its file name.
+    its elements, for the competition in its file name.  A stored
+    ``_season_id`` column, when present, saves parsing the stored payloads.
     """
     covered = (incoming_rows.where(F.col("season_id").isNotNull())
                .select("path", "competition_code", "season_id").distinct())
     codes = covered.select("competition_code").distinct()
+    season = (F.col("_season_id") if "_season_id" in stored.columns
+              else J.get(J.parse(F.col("payload")), "$.season.id", "bigint"))
     candidates = (stored.join(codes, "competition_code", "left_semi")
-                  .select("match_id", "competition_code",
-                          J.get(J.parse(F.col("payload")), "$.season.id", "bigint").alias("season_id")))
+                  .select("match_id", "competition_code", season.alias("season_id")))
     listed = incoming_rows.where(F.col("match_id").isNotNull()).select("path", "match_id").distinct()
     return (candidates.join(covered, ["competition_code", "season_id"])
             .join(listed, ["path", "match_id"], "left_anti")
@@ -126,7 +128,8 @@ def upsert(stored: DataFrame, changed: DataFrame, entity: str, deleted_keys: Dat
     changed keys take the incoming row; ``deleted_keys`` are removed."""
     key = KEYS[entity]
     cols = STORED_COLUMNS[entity]
+    extra = [c for c in stored.columns if c not in cols and c in changed.columns]
     kept = stored.join(changed.select(*key), key, "left_anti")
     if deleted_keys is not None:
         kept = kept.join(deleted_keys.select(*key), key, "left_anti")
-    return kept.select(*cols).unionByName(changed.select(*cols))
+    return kept.select(*cols, *extra).unionByName(changed.select(*cols, *extra))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fixturelake import schemas
 from fixturelake.operators import ingest, merge
-from fixturelake.plans.store import RAW_TABLES, RUN_ID_PREFIX, RawStore
+from fixturelake.plans.store import RAW_TABLES, RUN_ID_PREFIX, RawStore, with_season_column
 
 ENTITY_OF_TABLE = {"raw_teams": "team", "raw_matches": "match", "raw_standings": "standing"}
 FAILURE_COLUMNS = ["path", "competition_code", "endpoint", "problem"]
@@ -143,6 +143,33 @@ class PreparedLanding:
         return self.checked.where(d), {k: v.where(d) for k, v in self.rows.items()}
 
 
+CHANGE_SET_SCHEMA = ("_table string, change string, match_id bigint, team_id bigint, competition_code string, "
+                     "season_id bigint, matchday int, standing_type string, stage string, group_name string, "
+                     "payload string, _source_file string, _loaded_at timestamp_ntz")
+
+
+def change_set(stored: dict[str, DataFrame], exploded: dict[str, DataFrame], stale: DataFrame) -> DataFrame:
+    """Changed rows of the three raw tables and the matches to delete, in one
+    frame tagged by ``_table`` (``deleted`` for deletes), so one checkpoint
+    freezes all of a batch's changes."""
+    cols = [c.split()[0] for c in CHANGE_SET_SCHEMA.split(", ")]
+    frames = []
+    for name in RAW_TABLES:
+        entity = ENTITY_OF_TABLE[name]
+        incoming = merge.latest_incoming(exploded[name], entity)
+        ch = merge.changed_rows(stored[name], incoming, entity).withColumn("_table", F.lit(name))
+        frames.append(ch)
+    incoming_ids = exploded["raw_matches"].where(F.col("match_id").isNotNull()).select("match_id").distinct()
+    deleted = (stale.select("match_id", "competition_code", "season_id").distinct()
+               .join(incoming_ids, "match_id", "left_anti")
+               .withColumn("_table", F.lit("deleted")).withColumn("change", F.lit("deleted")))
+    frames.append(deleted)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out.select(*[F.col(c) for c in cols])
+
+
 def apply_batch(spark: SparkSession, store: RawStore, prepared: PreparedLanding, drop_date: dt.date,
                 limit: int = merge.DELETE_LIMIT, stop_after: int | None = None) -> BatchResult:
     """Gates and applies one batch to ``store``; returns its run-log figures.
@@ -150,8 +177,8 @@ def apply_batch(spark: SparkSession, store: RawStore, prepared: PreparedLanding,
     ``stop_after`` (tests only) stops after that many raw tables are written.
     """
     checked, exploded = prepared.batch(drop_date)
-    stored = {name: store.table(name) for name in RAW_TABLES}
-    stale = merge.stale_matches(stored["raw_matches"], exploded["raw_matches"]).checkpoint(eager=True)
+    stored = {name: store.table(name, physical=True) for name in RAW_TABLES}
+    stale = merge.stale_matches(stored["raw_matches"], exploded["raw_matches"])
     refused = (stale.groupBy("path", "competition_code").agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") > limit)
                .select("path", "competition_code", F.lit("matches").alias("endpoint"),
@@ -161,33 +188,28 @@ def apply_batch(spark: SparkSession, store: RawStore, prepared: PreparedLanding,
     if failures:
         return BatchResult(drop_date, "failed", failures=failure_text(failures))
 
-    figures = (checked.agg(F.count_distinct("path").alias("n")).unionAll(
-        exploded["raw_teams"].agg(F.count(F.lit(1)))).unionAll(
-        exploded["raw_matches"].agg(F.count(F.lit(1)))).unionAll(
-        exploded["raw_standings"].agg(F.count(F.lit(1)))).collect())
-    endpoints, received = figures[0][0], sum(r[0] for r in figures[1:])
-
-    changed = {}
-    for name in RAW_TABLES:
-        entity = ENTITY_OF_TABLE[name]
-        incoming = merge.latest_incoming(exploded[name], entity)
-        changed[name] = merge.changed_rows(stored[name], incoming, entity).checkpoint(eager=True)
-    incoming_ids = exploded["raw_matches"].where(F.col("match_id").isNotNull()).select("match_id").distinct()
-    deleted = (stale.select("match_id", "competition_code", "season_id").distinct()
-               .join(incoming_ids, "match_id", "left_anti")).checkpoint(eager=True)
-    counts = [r[0] for r in changed["raw_teams"].agg(F.count(F.lit(1))).unionAll(
-        changed["raw_matches"].agg(F.count(F.lit(1)))).unionAll(
-        changed["raw_standings"].agg(F.count(F.lit(1)))).unionAll(
-        deleted.agg(F.count(F.lit(1)))).collect()]
-    n_changed, n_deleted = sum(counts[:3]), counts[3]
+    changes = change_set(stored, exploded, stale).checkpoint(eager=True)
+    figures = (checked.agg(F.count_distinct("path").alias("n")).select(F.lit("endpoints").alias("k"), "n")
+               .unionAll(exploded["raw_teams"].agg(F.count(F.lit(1))).select(F.lit("received"), "*"))
+               .unionAll(exploded["raw_matches"].agg(F.count(F.lit(1))).select(F.lit("received"), "*"))
+               .unionAll(exploded["raw_standings"].agg(F.count(F.lit(1))).select(F.lit("received"), "*"))
+               .unionAll(changes.groupBy("_table").agg(F.count(F.lit(1)))))
+    counts: dict[str, int] = {}
+    for k, n in figures.collect():
+        counts[k] = counts.get(k, 0) + n
+    n_deleted = counts.get("deleted", 0)
+    n_changed = sum(counts.get(n, 0) for n in RAW_TABLES)
+    deleted = changes.where(F.col("_table") == "deleted").select("match_id", "competition_code", "season_id")
 
     written = 0
-    for i, name in enumerate(RAW_TABLES):
+    for name in RAW_TABLES:
         entity = ENTITY_OF_TABLE[name]
         key = merge.KEYS[entity]
+        ch = changes.where(F.col("_table") == name).select(*merge.STORED_COLUMNS[entity])
         dels = deleted.select("match_id") if name == "raw_matches" else None
-        if counts[i] or (dels is not None and n_deleted):
-            ch = changed[name]
+        if name == "raw_matches":
+            ch = with_season_column(ch)
+        if counts.get(name, 0) or (dels is not None and n_deleted):
             codes = ch.select("competition_code").unionByName(
                 stored[name].join(ch.select(*key), key, "left_semi").select("competition_code"))
             if dels is not None:
@@ -197,7 +219,8 @@ def apply_batch(spark: SparkSession, store: RawStore, prepared: PreparedLanding,
         written += 1
         if stop_after is not None and written >= stop_after:
             raise StopLoad(f"stopped after {written} tables of {drop_date}")
-    return BatchResult(drop_date, "success", endpoints, received, n_changed, n_deleted, None, deleted)
+    return BatchResult(drop_date, "success", counts.get("endpoints", 0), counts.get("received", 0), n_changed,
+                       n_deleted, None, deleted)
 
 
 NIGHTLY_SCHEMA = ("drop_date date, run_id string, started_at timestamp_ntz, status string, "

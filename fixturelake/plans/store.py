@@ -11,11 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from fixturelake import schemas
+from fixturelake.functions import json as J
 
 PARTITION = "competition_code"
 RAW_TABLES = ("raw_teams", "raw_matches", "raw_standings")
+# Stored matches carry their payload's season id beside the payload, so that
+# loads find a season's matches by column rather than by parsing JSON.
+SEASON_COLUMN = "_season_id"
+
+
+def with_season_column(matches: DataFrame) -> DataFrame:
+    """Adds the payload's ``season.id`` as ``_season_id`` when it is missing."""
+    if SEASON_COLUMN in matches.columns:
+        return matches
+    return matches.withColumn(SEASON_COLUMN, J.get(J.parse(F.col("payload")), "$.season.id", "bigint"))
 
 
 class RawStore:
@@ -29,11 +41,21 @@ class RawStore:
     def _schema(self, name: str) -> str:
         return schemas.LOAD_RUNS if name == "load_runs" else schemas.RAW_SCHEMAS[name]
 
-    def table(self, name: str) -> DataFrame:
-        """A stored table with its declared columns, in declared order."""
+    def _physical(self, name: str):
         struct = schemas.struct(self._schema(name))
+        if name == "raw_matches":
+            struct = struct.add(SEASON_COLUMN, LongType())
+        return struct
+
+    def table(self, name: str, physical: bool = False) -> DataFrame:
+        """A stored table with its declared columns, in declared order.
+
+        ``physical`` also returns the columns kept for the loader's use.
+        """
+        struct = self._physical(name)
         df = self.spark.read.schema(struct).parquet(self.path(name))
-        return df.select(*struct.fieldNames())
+        cols = struct.fieldNames() if physical else schemas.struct(self._schema(name)).fieldNames()
+        return df.select(*cols)
 
     def seed(self, tables: dict[str, DataFrame], load_runs: DataFrame | None = None) -> "RawStore":
         """Writes the starting state of the raw tables (and run log)."""
@@ -42,7 +64,10 @@ class RawStore:
             df = tables.get(name)
             if df is None:
                 df = self.spark.createDataFrame([], struct)
-            (df.select(*struct.fieldNames()).repartition(PARTITION).write.mode("overwrite")
+            df = df.select(*struct.fieldNames())
+            if name == "raw_matches":
+                df = with_season_column(df)
+            (df.repartition(PARTITION).write.mode("overwrite")
              .partitionBy(PARTITION).parquet(self.path(name)))
         runs = load_runs if load_runs is not None else self.spark.createDataFrame(
             [], schemas.struct(schemas.LOAD_RUNS))
@@ -57,7 +82,9 @@ class RawStore:
         overwrite the tasks write to a staging folder and the touched
         partition folders are swapped only at job commit, after every read.
         """
-        cols = schemas.struct(self._schema(name)).fieldNames()
+        cols = self._physical(name).fieldNames()
+        if name == "raw_matches":
+            rows = with_season_column(rows)
         (rows.select(*cols).repartition(PARTITION).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(self.path(name)))
 
