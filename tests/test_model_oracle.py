@@ -53,6 +53,15 @@ def con(root):
     ("check_matchdays_contiguous", model_sql.CHECK_MATCHDAYS_CONTIGUOUS_SQL),
     ("standings_as_of", model_sql.STANDINGS_AS_OF_SQL),
     ("source_freshness", model_sql.SOURCE_FRESHNESS_SQL),
+    ("dim_date", model_sql.DIM_DATE_SQL),
+    ("check_fixtures_complete", model_sql.CHECK_FIXTURES_COMPLETE_SQL),
+    ("check_goals_plausible", model_sql.CHECK_GOALS_PLAUSIBLE_SQL),
+    ("latest_snapshot", model_sql.LATEST_SNAPSHOT_SQL),
+    ("without_awarded", model_sql.WITHOUT_AWARDED_SQL),
+    ("comparable_seasons", model_sql.COMPARABLE_SEASONS_SQL),
+    ("reconcile_standings", model_sql.RECONCILE_STANDINGS_SQL),
+    ("team_form", model_sql.TEAM_FORM_SQL),
+    ("match_details", model_sql.MATCH_DETAILS_SQL),
 ])
 def test_matches_sql(spark, root, con, name, sql):
     df = getattr(jobs, name)(spark, root)
