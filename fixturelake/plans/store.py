@@ -1,10 +1,11 @@
 """The raw layer on disk.
 
 Each raw table is a Parquet dataset partitioned by ``competition_code``.
-A load rewrites only the partitions it touches: the new contents of those
-partitions are staged under the shared checkpoint folder first, then
-swapped in with Spark's dynamic partition overwrite, so a table is never
-read and overwritten by the same job.  The run log is append-only.
+A load rewrites only the partitions it touches, with Spark's dynamic
+partition overwrite.  Writes use the ``rebalance`` hint on the partition
+column: rows of one competition stay together, but adaptive execution splits
+a competition that holds a large share of the rows over several tasks and
+files, and merges small ones.  The run log is append-only.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ class RawStore:
             df = df.select(*struct.fieldNames())
             if name == "raw_matches":
                 df = with_season_column(df)
-            (df.repartition(PARTITION).write.mode("overwrite")
+            (df.hint("rebalance", PARTITION).write.mode("overwrite")
              .partitionBy(PARTITION).parquet(self.path(name)))
         runs = load_runs if load_runs is not None else self.spark.createDataFrame(
             [], schemas.struct(schemas.LOAD_RUNS))
@@ -85,7 +86,7 @@ class RawStore:
         cols = self._physical(name).fieldNames()
         if name == "raw_matches":
             rows = with_season_column(rows)
-        (rows.select(*cols).repartition(PARTITION).write.mode("overwrite")
+        (rows.select(*cols).hint("rebalance", PARTITION).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(self.path(name)))
 
     def append_runs(self, rows: DataFrame) -> None:
