@@ -1,0 +1,66 @@
+"""Random small seasons: the Spark league table equals the plain-SQL statement."""
+
+import datetime as dt
+import json
+import os
+import tempfile
+
+import duckdb
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from compare import assert_same
+from fixturelake import jobs, schemas
+from fixturelake.operators import model_sql
+
+START = dt.date(2026, 8, 1)
+STATUSES = ["FINISHED", "FINISHED", "FINISHED", "AWARDED", "POSTPONED", "TIMED", "IN_PLAY"]
+
+
+@st.composite
+def seasons(draw):
+    """Made-up fixtures of one or two seasons, with shifted, missing and unplayed games."""
+    rows = []
+    mid = 1
+    for season in range(draw(st.integers(1, 2))):
+        n = draw(st.integers(3, 6))
+        for md in range(1, draw(st.integers(1, 5)) + 1):
+            for g in range(n // 2):
+                home, away = draw(st.sampled_from([(a, b) for a in range(n) for b in range(n) if a != b]))
+                shift = draw(st.sampled_from([0, 0, 0, 1, 3, 4, -6, 20]))
+                status = draw(st.sampled_from(STATUSES))
+                played = status in ("FINISHED", "AWARDED", "IN_PLAY")
+                hs, as_ = (draw(st.integers(0, 4)), draw(st.integers(0, 3))) if played else (None, None)
+                winner = None if hs is None else ("HOME_TEAM" if hs > as_ else "AWAY_TEAM" if hs < as_ else "DRAW")
+                day = START + dt.timedelta(days=7 * (md - 1) + shift)
+                matchday = None if draw(st.integers(0, 30)) == 0 else md
+                rows.append((mid, season, matchday, home, away, day, status, hs, as_, winner))
+                mid += 1
+    return rows
+
+
+def payload(mid, season, md, home, away, day, status, hs, as_, winner):
+    return json.dumps({
+        "id": mid, "matchday": md, "stage": "REGULAR_SEASON", "status": status,
+        "utcDate": f"{day.isoformat()}T15:00:00Z",
+        "season": {"id": 900 + season, "startDate": "2026-07-01", "endDate": "2027-05-01"},
+        "homeTeam": {"id": 100 + home}, "awayTeam": {"id": 100 + away},
+        "score": {"winner": winner, "duration": "REGULAR", "fullTime": {"home": hs, "away": as_}},
+    })
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(seasons())
+def test_random_seasons_match_sql(spark, rows):
+    root = tempfile.mkdtemp(prefix="random-season-")
+    loaded = dt.datetime(2026, 12, 1, 4)
+    raw = [(r[0], "RND1", payload(*r), "RND1_matches.json", loaded) for r in rows]
+    spark.createDataFrame(raw, schemas.struct(schemas.RAW_MATCHES)).write.parquet(
+        os.path.join(root, "raw_matches.parquet"))
+    for name, schema in (("raw_teams", schemas.RAW_TEAMS), ("raw_standings", schemas.RAW_STANDINGS),
+                         ("competitions", schemas.COMPETITIONS)):
+        spark.createDataFrame([], schemas.struct(schema)).write.parquet(os.path.join(root, f"{name}.parquet"))
+    con = duckdb.connect()
+    con.execute(f"create view raw_matches as select * from read_parquet('{root}/raw_matches.parquet')")
+    expected = con.sql(model_sql.FACT_STANDINGS_SQL).df()
+    assert_same(jobs.fact_standings(spark, root), expected)
