@@ -93,7 +93,9 @@ class Model:
 
     @cached_property
     def fact_standings(self) -> DataFrame:
-        return standings.fact_standings(self.fact_team_matches)
+        # With the typed matches already materialised, the standings input is
+        # cheap to re-read and needs no checkpoint of its own.
+        return standings.fact_standings(self.fact_team_matches, materialize=not self.materialize)
 
     def layers(self) -> "Layers":
         """Every layer by name, built lazily on first lookup."""
