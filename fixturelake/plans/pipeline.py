@@ -77,8 +77,8 @@ _LOADED: dict[tuple, LoadedWarehouse] = {}
 
 
 def loaded(spark: SparkSession, root: str, bootstrap: bool = False) -> LoadedWarehouse:
-    """One loaded warehouse per (session, root), reused across jobs of a process."""
-    key = (id(spark), root, bootstrap)
+    """One loaded warehouse per (application, root), reused across jobs of a process."""
+    key = (spark.sparkContext.applicationId, root, bootstrap)
     if key not in _LOADED:
         _LOADED[key] = LoadedWarehouse(spark, root, bootstrap)
     return _LOADED[key]
