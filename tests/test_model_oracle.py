@@ -62,6 +62,16 @@ def con(root):
     ("reconcile_standings", model_sql.RECONCILE_STANDINGS_SQL),
     ("team_form", model_sql.TEAM_FORM_SQL),
     ("match_details", model_sql.MATCH_DETAILS_SQL),
+    ("round_ends", model_sql.ROUND_ENDS_SQL),
+    ("round_labels", model_sql.ROUND_LABELS_SQL),
+    ("snapshot_dates", model_sql.SNAPSHOT_DATES_SQL),
+    ("snapshot_windows", model_sql.SNAPSHOT_WINDOWS_SQL),
+    ("snapshot_intervals", model_sql.SNAPSHOT_INTERVALS_SQL),
+    ("bucket_results", model_sql.BUCKET_RESULTS_SQL),
+    ("snapshot_deltas", model_sql.SNAPSHOT_DELTAS_SQL),
+    ("team_scaffold", model_sql.TEAM_SCAFFOLD_SQL),
+    ("cumulative_totals", model_sql.CUMULATIVE_TOTALS_SQL),
+    ("league_position", model_sql.LEAGUE_POSITION_SQL),
 ])
 def test_matches_sql(spark, root, con, name, sql):
     df = getattr(jobs, name)(spark, root)
