@@ -242,12 +242,13 @@ def nightly_load(spark: SparkSession, store: RawStore, responses: DataFrame, com
     from the batch it was stopped in.  ``stop_at`` = (drop_date, n_tables)
     cuts a load off mid-batch (used to test restarts).
     """
-    prepared = PreparedLanding(responses, competitions)
     done = store.loaded_drops() if resume else set()
+    pending = responses
+    if done:
+        pending = responses.where(~F.col("drop_date").cast("string").isin(*sorted(done)))
+    prepared = PreparedLanding(pending, competitions)
     results = []
     for d in prepared.drops():
-        if d.isoformat() in done:
-            continue
         stop = stop_at[1] if stop_at is not None and stop_at[0] == d else None
         res = apply_batch(spark, store, prepared, d, limit, stop)
         store.append_runs(spark.createDataFrame([res.run_row()], schemas.struct(schemas.LOAD_RUNS)))
