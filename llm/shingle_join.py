@@ -10,8 +10,9 @@ A size band fixes the cut for both sides of a pair.  Within a band the cheaper
 of two allocations is taken.  *Equal* segments are indexed as they are, and each
 tolerates no difference.  *Neighbour* segments are also indexed with each single
 shingle left out, and tolerate one difference, so half as many segments do.
-Entries of nearly empty segments say little; a few segments more than needed
-are cut, so such entries count only when several occur together.
+Nearly empty segments agree by chance and are not indexed.  Some segments more
+than needed are cut to make up for them; a set in which too many are empty is
+cut once more in another way, and so is every set that could match it only there.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,8 @@ from fixturelake.sources.tables import read_table
 
 from llm.common import SpanHasher, components, mix, stage, text_blocks
 
-BAND = 1.5
+BAND = 1.25
+CUTS = 12
 BLOCK_SHINGLES = 1 << 16
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -69,64 +70,70 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[
                 yield np.zeros(0, np.uint64)
 
 
+def _too_many_idle(segments: int, spare: int, size: int, neighbours: bool) -> float:
+    """About how often a set of ``size`` leaves ``spare`` segments or more nearly empty."""
+    p = 1 / segments
+    idle = segments * ((1 - p) ** size + neighbours * size * p * (1 - p) ** (size - 1))
+    return 1 - sum(math.exp(k * math.log(idle) - idle - math.lgamma(k + 1)) for k in range(spare)) if idle > 0 else 0.0
+
+
 @lru_cache(4096)
 def allocation(band: int, num: int, den: int) -> tuple[int, bool, int]:
-    """(segments, neighbours, spare) for pairs whose sizes lie below the band's upper end.
+    """(segments, neighbours, spare) for pairs whose larger set lies in the band.
 
-    With ``spare`` segments more than the differences can spoil, at least that
-    many agree.  The cost of an allocation is its number of entries, and one in
-    which nearly empty segments would pile up documents is passed over.
+    ``spare`` segments at least agree, whatever the differences spoil.  The cost
+    of an allocation is the number of entries that a set gets.
     """
-    low, high = BAND ** band, BAND ** (band + 1)
+    low, high = math.ceil(BAND ** band), BAND ** (band + 1)
     # |A ∩ B| >= t |A ∪ B| leaves at most (|A| + |B|) (1 - t) / (1 + t) shingles in one set only
     differing = int(2 * high * (den - num) / (den + num) + 1e-9)
     if not differing:
         return 0, False, 1
     options = []
-    for neighbours, spare in ((False, 4), (True, 3)):
-        segments = (differing // 2 if neighbours else differing) + spare
-        mean = low / segments
-        idle = math.exp(-mean) * (1 + mean * neighbours)
-        entries = segments + high * neighbours
-        options.append((idle ** spare > 1e-4, entries, segments, neighbours, spare))
-    return min(options)[2:]
+    for neighbours in (False, True):
+        spoilt, spare = differing // 2 if neighbours else differing, 1
+        while _too_many_idle(spoilt + spare, spare, low, neighbours) > 0.25 and spare < low:
+            spare += 1 + spare // 16
+        again = _too_many_idle(spoilt + spare, spare, low, neighbours)
+        options.append(((spoilt + spare + low * neighbours) / (1 - min(again, 0.99)), spoilt + spare, neighbours, spare))
+    return min(options)[1:]
 
 
 def index_entries(shingles: np.ndarray, num: int, den: int) -> np.ndarray:
-    """The index entries of a set, for each size band in which a partner may lie."""
-    n = len(shingles)
-    if not n:
-        return np.zeros(0, np.uint64)
-    first = int(math.log(n) / math.log(BAND) + 1e-12)
-    while BAND ** (first + 1) <= n:
-        first += 1
+    """The index entries of a set, for each size band in which the larger set of a pair may lie."""
+    n, out = len(shingles), []
+    band = max(int(math.log(max(n, 1)) / math.log(BAND)) - 1, 0)
+    while n and BAND ** band * num <= n * den:
+        if BAND ** (band + 1) > n:
+            out += _band_entries(shingles, band, *allocation(band, num, den))
+        band += 1
+    return np.unique(np.concatenate(out)) if out else np.zeros(0, np.uint64)
+
+
+def _band_entries(shingles: np.ndarray, band: int, segments: int, neighbours: bool, spare: int) -> list[np.ndarray]:
     out = []
-    # a pair meets in the band of its larger set
-    for band in range(first, first + 2):
-        if band > first and BAND ** band * num > n * den:
-            break
-        segments, neighbours, spare = allocation(band, num, den)
-        if not segments:
-            continue
-        with np.errstate(over="ignore"):
-            sums = np.zeros(n + 1, np.uint64)
-            np.cumsum(mix(shingles), out=sums[1:])
-            place = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+    with np.errstate(over="ignore"):
+        for cut in range(CUTS if segments else 0):
+            placed = shingles if not cut else np.sort(mix(shingles + np.uint64(cut)))
+            sums = np.zeros(len(placed) + 1, np.uint64)
+            np.cumsum(mix(placed), out=sums[1:])
+            place = ((placed >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
             edges = np.searchsorted(place, np.arange(segments + 1, dtype=np.uint64))
-            sizes = np.diff(edges)
             whole = sums[edges[1:]] - sums[edges[:-1]]
-            tag = mix(np.uint64(band << 20) + np.arange(segments, dtype=np.uint64))
-            idle = sizes <= neighbours
-            out.append(mix(whole[~idle] + tag[~idle]))
+            tag = mix(np.uint64((band * CUTS + cut) << 32) + np.arange(segments, dtype=np.uint64))
+            size = np.diff(edges)
+            idle = size <= neighbours
+            # a segment of one shingle meets one of two that leaves the other out
+            out.append(mix(whole[size > 0] + tag[size > 0]))
             if neighbours:
-                keep = ~idle[place]
-                out.append(mix(whole[place[keep]] - mix(shingles[keep]) + tag[place[keep]]))
-                # segments of one shingle may also meet as they are, as segments of two meet them with one left out
-                out.append(mix(whole[idle & (sizes == 1)] + tag[idle & (sizes == 1)]))
-            at = np.flatnonzero(idle)
-            if len(at) >= spare:
-                out.append(np.array([int(mix(tag[list(c)].cumsum())[-1]) for c in combinations(at[:64].tolist(), spare)], np.uint64))
-    return np.unique(np.concatenate(out)) if out else np.zeros(0, np.uint64)
+                keep = place[~idle[place]]
+                out.append(mix(whole[keep] - mix(placed[~idle[place]]) + tag[keep]))
+            if np.count_nonzero(idle) < spare:
+                return out
+        if segments:
+            # hardly any set gets here, and those that do meet in one place
+            out.append(mix(np.array([band], np.uint64)))
+    return out
 
 
 def _features(width: int, num: int, den: int):
@@ -185,12 +192,13 @@ def _join_blocks(num: int, den: int):
                 continue
             sets = [flat[begin[r]:begin[r + 1]] for r in rows]
             sizes = np.array([len(x) for x in sets])
-            _, place = np.unique(np.concatenate(sets), return_inverse=True)
+            _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
             owner = np.repeat(np.arange(len(rows)), sizes)
-            # a table of documents by shingle; its product with itself counts what each two share
-            held = np.zeros((len(rows), place.max() + 1), np.float32)
-            held[owner, place] = 1
-            held = held[:, held.sum(0) > 1]
+            # a table of documents by shared shingle; its product with itself counts what each two share
+            column = np.cumsum(times > 1) - 1
+            several = times[place] > 1
+            held = np.zeros((len(rows), column[-1] + 1), np.float32)
+            held[owner[several], column[place[several]]] = 1
             shared = np.rint(held @ held.T).astype(np.int64)
             near = np.triu(den * shared >= num * (sizes[:, None] + sizes - shared), 1)
             if (two := sides[rows].astype(bool)).any():
