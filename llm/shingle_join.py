@@ -172,13 +172,14 @@ def _sets(width: int):
 def _join_blocks(num: int, den: int):
     """Links between documents of one block, or of two, that join different components."""
 
-    def run(table: pa.Table) -> pa.Table:
+    def run(table: pa.Table, texts: pa.Table) -> pa.Table:
         keys = [table.column(c).to_numpy() for c in ("entry", "i", "j")]
         order = np.lexsort(keys)
         changed = np.any([np.diff(k[order]) != 0 for k in keys], axis=0)
         ids, sides, groups = (table.column(c).to_numpy() for c in ("id", "side", "component"))
-        lists = table.column("shingles").combine_chunks()
-        begin, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
+        texts = texts.sort_by("id")
+        lists = texts.column("shingles").combine_chunks()
+        begin, flat, text = lists.offsets.to_numpy(), lists.values.to_numpy(), np.searchsorted(texts.column("id").to_numpy(), ids)
         parent: dict[int, int] = {}
 
         def root(x: int) -> int:
@@ -190,7 +191,7 @@ def _join_blocks(num: int, den: int):
         for rows in np.split(order, np.flatnonzero(changed) + 1):
             if len({root(g) for g in groups[rows].tolist()}) < 2:
                 continue
-            sets = [flat[begin[r]:begin[r + 1]] for r in rows]
+            sets = [flat[begin[t]:begin[t + 1]] for t in text[rows]]
             sizes = np.array([len(x) for x in sets])
             _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
             owner = np.repeat(np.arange(len(rows)), sizes)
@@ -250,19 +251,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, num: int = 4, den: int = 5)
     placed = members.join(joined.select(F.col("node").alias("id"), "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     # entries with the same members are gone through once; in one of two, its pair has been compared
     spread = (placed.groupBy("entry").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("members"),
-                                          F.max("n").alias("largest"), F.bit_xor(F.xxhash64("id")).alias("who"))
-              .where("lo < hi and members > 2").groupBy("who", "members", "largest").agg(F.min("entry").alias("entry")))
+                                          F.max("n").alias("largest"), F.bit_xor(F.xxhash64("id")).alias("who"), F.min("id").alias("near"))
+              .where("lo < hi and members > 2").groupBy("who", "members", "largest", "near").agg(F.min("entry").alias("entry")))
     blocks = F.ceil(F.col("members") * F.col("largest") / BLOCK_SHINGLES).cast("int")
-    open_members = placed.join(spread.select("entry", blocks.alias("blocks")), "entry")
+    open_members = placed.join(spread.select("entry", "near", blocks.alias("blocks")), "entry")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     meet = (open_members.withColumn("block", block)
-            .select("entry", "id", "n", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-            .select("entry", "id", "n", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+            .select("entry", "near", "blocks", "id", "n", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .select("entry", "near", "blocks", "id", "n", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                     (F.col("block") > F.col("other")).cast("int").alias("side")))
     meet = stage(meet, "shingle-blocks")
     packs = 1 + (meet.agg(F.sum("n")).first()[0] or 0) // (4 * BLOCK_SHINGLES)
-    more = (meet.drop("n").join(sets, "id").groupBy(F.pmod(F.xxhash64("entry", "i", "j"), F.lit(packs)).alias("pack"))
-            .applyInArrow(_join_blocks(num, den), "a long, b long").distinct())
+    # small entries that start from the same document mostly hold the same ones, whose sets then travel once
+    together = F.when(F.col("blocks") == 1, F.xxhash64("near", F.pmod("entry", F.lit(4)))).otherwise(F.xxhash64("entry", "i", "j"))
+    packed = meet.select("entry", "i", "j", "side", "id", "component", F.pmod(together, F.lit(packs)).alias("pack"))
+    needed = packed.select("pack", "id").distinct().join(sets, "id").select("pack", "id", "shingles").toDF("pack", "id", "shingles")
+    more = packed.groupBy("pack").cogroup(needed.groupBy("pack")).applyInArrow(_join_blocks(num, den), "a long, b long").distinct()
     more = stage(more, "shingle-more")
     final = components(links.union(more))
 
