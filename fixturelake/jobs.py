@@ -376,7 +376,7 @@ def select_scope(spark, root, codes=None, endpoints=("teams", "matches", "standi
     else:
         codes_list = [c.strip().upper() for c in codes]
         wanted = spark.createDataFrame([(c,) for c in codes_list], "competition_code string")
-    unknown = wanted.join(comps, "competition_code", "left_anti").limit(20).collect()
+    unknown = wanted.join(comps, "competition_code", "left_anti").collect()
     if unknown:
         raise ValueError(f"unknown competition codes: {sorted(r[0] for r in unknown)}")
     landed = _landed(spark, root)

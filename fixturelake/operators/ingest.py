@@ -123,17 +123,3 @@ def skipped_standings_lines(valid: DataFrame, loaded_at=None) -> DataFrame:
     """(path, n_skipped): lines left out per standings response."""
     lines = standings_lines(valid, loaded_at)
     return lines.groupBy("path").agg(F.count_if(~F.col("_keep")).alias("n_skipped"))
-
-
-def select_scope(responses: DataFrame, codes: list[str], endpoints=("teams", "matches", "standings"),
-                 season: int | None = None) -> DataFrame:
-    """Responses of the requested codes, endpoints and season (None: running season).
-
-    ``codes`` must already be checked against the scope list
-    (``unknown_codes``).
-    """
-    wanted = [c.strip().upper() for c in codes]
-    season_match = F.col("season_year").isNull() if season is None else (F.col("season_year") == season)
-    return (responses.where(F.col("competition_code").isin(*wanted) & F.col("endpoint").isin(*endpoints)
-                            & season_match)
-            .select("path", "drop_date", "competition_code", "endpoint", "season_year"))

@@ -214,8 +214,9 @@ def apply_batch(spark: SparkSession, store: RawStore, prepared: PreparedLanding,
                 stored[name].join(ch.select(*key), key, "left_semi").select("competition_code"))
             if dels is not None:
                 codes = codes.unionByName(deleted.select("competition_code"))
-            part = stored[name].join(codes.distinct(), "competition_code", "left_semi")
-            store.replace_partitions(name, merge.upsert(part, ch, entity, dels))
+            codes = codes.distinct()
+            part = stored[name].join(codes, "competition_code", "left_semi")
+            store.replace_partitions(name, merge.upsert(part, ch, entity, dels), codes)
         written += 1
         if stop_after is not None and written >= stop_after:
             raise StopLoad(f"stopped after {written} tables of {drop_date}")

@@ -10,6 +10,8 @@ files, and merges small ones.  The run log is append-only.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -75,19 +77,18 @@ class RawStore:
         runs.write.mode("overwrite").parquet(self.path("load_runs"))
         return self
 
-    def replace_partitions(self, name: str, rows: DataFrame) -> None:
-        """Overwrites the competition partitions present in ``rows``.
+    def replace_partitions(self, name: str, rows: DataFrame, touched: DataFrame) -> None:
+        """Overwrites the competition partitions whose codes ``touched`` lists.
 
-        ``rows`` must hold the complete new contents of each partition it
-        touches.  It may be computed from the table itself: with dynamic
+        ``rows`` must hold the complete new contents of each of them; one
+        without rows is emptied.  It may be computed from the table itself: with dynamic
         overwrite the tasks write to a staging folder and the touched
         partition folders are swapped only at job commit, after every read.
         """
         cols = self._physical(name).fieldNames()
         if name == "raw_matches":
             rows = with_season_column(rows)
-        (rows.select(*cols).hint("rebalance", PARTITION).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(self.path(name)))
+        swap_partitions(rows.select(*cols), touched, self.path(name))
 
     def append_runs(self, rows: DataFrame) -> None:
         cols = schemas.struct(schemas.LOAD_RUNS).fieldNames()
@@ -99,4 +100,18 @@ class RawStore:
         return {r[0] for r in runs.select(F.substring("run_id", len(RUN_ID_PREFIX) + 1, 10)).distinct().collect()}
 
 
+def swap_partitions(rows: DataFrame, touched: DataFrame, path: str) -> None:
+    """Replace the partitions of a table that ``touched`` lists by ``rows``.
+
+    Dynamic overwrite leaves a partition alone when no row falls into it, so
+    those that lost all their rows are overwritten with an empty file.
+    """
+    emptied = touched.select(PARTITION).distinct().join(rows.select(PARTITION).distinct(), PARTITION, "left_anti").collect()
+    (rows.hint("rebalance", PARTITION).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
+    nothing = rows.sparkSession.createDataFrame([], rows.schema).drop(PARTITION)
+    for (code,) in emptied:
+        nothing.write.mode("overwrite").parquet(f"{path}/{PARTITION}={quote(code, safe=' ')}")
+
+
 RUN_ID_PREFIX = "nightly-"

@@ -13,8 +13,9 @@ The same rows can also be derived from a table of landings
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ENDPOINTS = ("teams", "matches", "standings")
@@ -24,8 +25,21 @@ DROP_DATE = r"(?:^|/)landing/([^/]+)/"
 RESPONSE_COLUMNS = ["path", "drop_date", "competition_code", "endpoint", "season_year", "body", "is_empty"]
 
 
-def _strip_scheme(p: str) -> str:
-    return re.sub(r"^file:(//)?", "", p)
+def file_path(uri: str) -> str:
+    """The plain path of a file as Spark reports it: without scheme and host, and decoded."""
+    return unquote(re.sub(r"^[a-zA-Z][\w+.-]*:(//[^/]*)?", "", uri))
+
+
+def file_path_column(uri: Column) -> Column:
+    """``file_path`` for a column."""
+    plain = F.regexp_replace(uri, r"^[a-zA-Z][\w+.-]*:(//[^/]*)?", "")
+    return F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
+
+
+def root_path(spark: SparkSession, root: str) -> str:
+    """The full path of a folder, however the caller spells it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath().rstrip("/")
 
 
 def with_name_parts(df: DataFrame) -> DataFrame:
@@ -47,11 +61,11 @@ def with_name_parts(df: DataFrame) -> DataFrame:
 
 def read_responses(spark: SparkSession, root: str) -> DataFrame:
     """Every response file under ``root``; ``path`` is relative to it."""
-    base = _strip_scheme(root).rstrip("/")
+    base = root_path(spark, root)
     text = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    read = text.select(F.regexp_extract(F.col("_metadata.file_path"), re.escape(base) + r"/(.*)$", 1).alias("path"),
+    read = text.select(F.regexp_extract(file_path_column(F.col("_metadata.file_path")), "^" + re.escape(base) + r"/(.*)$", 1).alias("path"),
                        F.col("value").alias("body"))
-    listed = [_strip_scheme(p) for p in text.inputFiles()]
+    listed = [file_path(p) for p in text.inputFiles()]
     listed_rel = [p[len(base) + 1:] for p in listed if p.startswith(base + "/")]
     all_files = spark.createDataFrame([(p,) for p in listed_rel], "path string")
     empty = all_files.join(read, "path", "left_anti").select("path", F.lit("").alias("body"))
@@ -70,6 +84,6 @@ def landed_responses(responses: DataFrame) -> DataFrame:
 
 def read_competitions(spark: SparkSession, path: str) -> DataFrame:
     """The competition scope list from a headed CSV, both columns as text."""
-    return (spark.read.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+    return (spark.read.option("header", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false").option("multiLine", "true")
             .schema("competition_code string, competition_name string").csv(path))

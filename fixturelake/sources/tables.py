@@ -20,16 +20,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         declared = schemas.struct(declared)
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
     return df
-
-
-class Tables:
-    """The stored tables of one warehouse root, read lazily."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.root, name)

@@ -34,52 +34,44 @@ def table(spark, matches):
             for r in out}
 
 
-A, B, C, D, E, F_ = 1, 2, 3, 4, 5, 6
+A, B, C, D = 1, 2, 3, 4
 
 
-def test_postponed_match_and_ties(spark):
-    got = table(spark, [
-        (1, A, B, 1, (2, 0)), (1, C, D, 1, (1, 1)), (1, E, F_, 1, (0, 0)),
-        (2, B, E, 8, (3, 0)), (2, D, F_, 9, (0, 1)), (2, A, C, 22, (1, 0)),
-        (3, A, D, 15, (0, 0)), (3, B, C, 15, (1, 2)), (3, E, F_, 15, (2, 2)),
-        (4, A, B, 29, None),
-    ])
-    expected = {
-        1: ("2026-08-01", {A: (1, 3, 2, 1), B: (1, 0, -2, 6), C: (1, 1, 0, 2), D: (1, 1, 0, 2), E: (1, 1, 0, 4),
-                           F_: (1, 1, 0, 4)}),
-        2: ("2026-08-09", {A: (1, 3, 2, 2), B: (2, 3, 1, 3), C: (1, 1, 0, 4), D: (2, 1, -1, 5), E: (2, 1, -3, 6),
-                           F_: (2, 4, 1, 1)}),
-        3: ("2026-08-22", {A: (3, 7, 3, 1), B: (3, 3, 0, 4), C: (3, 4, 0, 3), D: (3, 2, -1, 5), E: (3, 2, -3, 6),
-                           F_: (3, 5, 1, 2)}),
-    }
-    assert {md for md, _ in got} == {1, 2, 3}
+def check(got, expected):
+    """``expected``: for each matchday the date and, by team, (played, points, goal difference, position)."""
+    assert {md for md, _ in got} == set(expected)
     for md, (as_of, teams) in expected.items():
         for team, cells in teams.items():
-            row = got[(md, team)]
-            assert row[0].isoformat() == as_of
-            assert row[1:] == cells, (md, team)
+            assert (got[(md, team)][0].isoformat(), *got[(md, team)][1:]) == (as_of, *cells), (md, team)
 
 
-def test_postponed_round_and_early_game(spark):
+def test_game_played_after_the_next_round(spark):
+    # A-C belongs to round 2 but is played on the 19th, so it counts only in the last table.
     got = table(spark, [
-        (1, A, B, 1, (1, 0)), (1, C, D, 1, (0, 0)),
-        (2, A, C, 8, (2, 0)), (2, B, D, 8, (1, 1)),
-        (3, A, D, 15, None), (3, B, C, 15, None),
-        (4, A, B, 22, (0, 0)), (4, C, D, 22, (1, 0)),
-        (5, A, C, 20, (1, 0)), (5, B, D, 29, None),
+        (1, A, B, 3, (3, 1)), (1, C, D, 3, (0, 2)),
+        (2, B, D, 10, (2, 2)), (2, A, C, 19, (1, 1)),
+        (3, A, D, 17, (0, 1)), (3, B, C, 17, (4, 0)),
     ])
-    expected = {
-        1: ("2026-08-01", {A: (1, 3, 1, 1), B: (1, 0, -1, 4), C: (1, 1, 0, 2), D: (1, 1, 0, 2)}),
-        2: ("2026-08-08", {A: (2, 6, 3, 1), B: (2, 1, -1, 3), C: (2, 1, -2, 4), D: (2, 2, 0, 2)}),
-        3: ("2026-08-08", {A: (2, 6, 3, 1), B: (2, 1, -1, 3), C: (2, 1, -2, 4), D: (2, 2, 0, 2)}),
-        4: ("2026-08-22", {A: (4, 10, 4, 1), B: (3, 2, -1, 3), C: (4, 4, -2, 2), D: (3, 2, -1, 3)}),
-    }
-    assert {md for md, _ in got} == {1, 2, 3, 4}
-    for md, (as_of, teams) in expected.items():
-        for team, cells in teams.items():
-            row = got[(md, team)]
-            assert row[0].isoformat() == as_of
-            assert row[1:] == cells, (md, team)
+    check(got, {
+        1: ("2026-08-03", {A: (1, 3, 2, 1), D: (1, 3, 2, 2), B: (1, 0, -2, 3), C: (1, 0, -2, 4)}),
+        2: ("2026-08-10", {D: (2, 4, 2, 1), A: (1, 3, 2, 2), B: (2, 1, -2, 3), C: (1, 0, -2, 4)}),
+        3: ("2026-08-19", {D: (3, 7, 3, 1), B: (3, 4, 2, 2), A: (3, 4, 1, 3), C: (3, 1, -6, 4)}),
+    })
+
+
+def test_half_played_round_and_shared_places(spark):
+    # Half of round 2 is no majority: its table repeats the first, and its one result joins the third.
+    got = table(spark, [
+        (1, A, B, 2, (1, 0)), (1, C, D, 2, (1, 0)),
+        (2, A, C, 9, (2, 2)), (2, B, D, 9, None),
+        (3, A, D, 16, (2, 0)), (3, B, C, 16, (0, 0)),
+    ])
+    first = {A: (1, 3, 1, 1), C: (1, 3, 1, 1), B: (1, 0, -1, 3), D: (1, 0, -1, 3)}
+    check(got, {
+        1: ("2026-08-02", first),
+        2: ("2026-08-02", first),
+        3: ("2026-08-16", {A: (3, 7, 3, 1), C: (3, 5, 1, 2), B: (2, 1, -1, 3), D: (2, 0, -3, 4)}),
+    })
 
 
 def test_no_played_round_gives_no_rows(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from fixturelake import session
 from fixturelake.operators import ingest, merge
-from fixturelake.sources.landing import landed_responses
+from fixturelake.sources.landing import landed_responses, read_competitions, read_responses
 
 RESP = "response_id bigint, path string, landed_at timestamp_ntz, body string"
 
@@ -37,7 +37,7 @@ def test_matches_rules(spark):
         ("D_matches.json", json.dumps({"matches": "none"})),
         ("E_matches.json", json.dumps({"matches": None})),
         ("F_matches.json", json.dumps({"matches": []})),
-        ("G_matches.json", json.dumps({"resultSet": {"count": 380}, "matches": [{"id": 1}]})),
+        ("G_matches.json", json.dumps({"resultSet": {"count": 3}, "matches": [{"id": 1}]})),
         ("H_matches.json", json.dumps({"matches": [{"id": 1}, {"name": "x"}]})),
         ("I_matches.json", json.dumps({"matches": [{"id": None}]})),
         ("J_matches.json", '{"resultSet":{},"resultSet":{"count":1},"matches":[{"id":1}]}'),
@@ -51,7 +51,7 @@ def test_matches_rules(spark):
 
 def test_teams_and_standings_rules(spark):
     assert problems(spark, "teams", [
-        ("A_teams.json", json.dumps({"count": 20, "teams": [{"id": 1}]})),
+        ("A_teams.json", json.dumps({"count": 2, "teams": [{"id": 1}]})),
         ("B_teams.json", json.dumps({"count": 1, "teams": [{"id": 1}]})),
     ]) == {"A_teams.json": "count_mismatch", "B_teams.json": None}
     assert problems(spark, "standings", [
@@ -89,12 +89,29 @@ def test_canonical_form_laws(spark):
 
 
 def test_skipped_standings_lines_are_counted(spark):
-    body = json.dumps({"season": {"id": 5, "currentMatchday": None}, "standings": [
-        {"type": "TOTAL", "stage": "REGULAR_SEASON", "table": [{"team": {"id": 1}}, {"team": {}}]},
-        {"stage": "REGULAR_SEASON", "table": [{"team": {"id": 2}}]},
+    # Made-up tables: a line without a team, one with a null team id, and a table without a type.
+    body = json.dumps({"season": {"id": 31, "currentMatchday": 7}, "standings": [
+        {"type": "HOME", "stage": "GROUP", "table": [{"points": 2}, {"team": {"id": 8}}, {"team": {"id": None}}]},
+        {"stage": "GROUP", "table": [{"team": {"id": 9}}, {"team": {"id": 10}}]},
     ]})
-    df = responses(spark, [("A_standings.json", body)])
+    df = responses(spark, [("Z_standings.json", body)])
     rows = ingest.explode_standings(df, "2026-11-21 04:00:00").collect()
-    assert [(r.team_id, r.matchday, r.standing_type, r.entry, r.line) for r in rows] == [(1, 0, "TOTAL", 0, 0)]
-    skipped = ingest.skipped_standings_lines(df).collect()
-    assert [(r.path.rsplit("/", 1)[1], r.n_skipped) for r in skipped] == [("A_standings.json", 2)]
+    assert [(r.team_id, r.matchday, r.standing_type, r.line) for r in rows] == [(8, 7, "HOME", 1)]
+    assert [r.n_skipped for r in ingest.skipped_standings_lines(df).collect()] == [4]
+
+
+def test_quoted_scope_list(spark, tmp_path):
+    # Made-up names with a comma, doubled quotes and a final backslash.
+    (tmp_path / "scope.csv").write_text('competition_code,competition_name\nQ1,"The ""Big"" Cup, North"\nQ2,"Back\\"\nQ3,Plain\n')
+    got = {r[0]: r[1] for r in read_competitions(spark, str(tmp_path / "scope.csv")).collect()}
+    assert got == {"Q1": 'The "Big" Cup, North', "Q2": "Back\\", "Q3": "Plain"}
+
+
+@pytest.mark.parametrize("name", ["plain", "with space", "per%cent+plus"])
+def test_every_file_is_read_whatever_the_root(spark, tmp_path, monkeypatch, name):
+    folder = tmp_path / name / "landing" / "2026-11-21" / "b1"
+    folder.mkdir(parents=True)
+    (folder / "A_teams.json").write_text("{}")
+    (folder / "B_teams.json").write_text("")
+    got = {(r.path, r.body) for r in read_responses(spark, str(tmp_path / name)).collect()}
+    assert got == {("landing/2026-11-21/b1/A_teams.json", "{}"), ("landing/2026-11-21/b1/B_teams.json", "")}
