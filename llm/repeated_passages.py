@@ -15,7 +15,8 @@ found, in the same text or another, without a global suffix array.
    that order shares ``width`` symbols with it.
 
 A task sorts many small groups at once.  Groups of more than ``crowd`` different
-stretches would grow with the corpus; their windows are hashed and counted instead.
+stretches would grow with the corpus; their windows are hashed and counted instead,
+where what neighbouring windows have in common occurs again.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from llm.common import BLOCK_BYTES, SpanHasher, mix, row_key, stage, text_blocks
 GRAM = 16
 PLACE_BITS = 24
 PACK = 16384
+SLOT = 48
 
 
 def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -155,16 +157,35 @@ def _sort_columns(width: int):
     return run
 
 
+def _hash_cores(width: int):
+    """What all windows in each run of SLOT places around the anchor have in common."""
+    schema = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("slot", pa.int64()), ("core", pa.int64())])
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for anchor, content, left, n, symbols in zip(*(batch.column(c).to_pylist() for c in ("anchor", "content", "left", "windows", "symbols"))):
+                # a window that starts ``back`` bytes before the anchor lies in slot back // SLOT
+                slots = np.arange((left - n + 1) // SLOT, left // SLOT + 1)
+                start = left - slots * SLOT
+                h = SpanHasher(np.frombuffer(symbols, np.uint8))(start, start - SLOT + 1 + width)
+                out += [(anchor, content, s, c) for s, c in zip(slots.tolist(), h.view(np.int64).tolist())]
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 4)], schema=schema)
+
+    return run
+
+
 def _hash_windows(width: int):
     schema = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("at", pa.int64()), ("h", pa.int64())])
 
     def run(batches):
         for batch in batches:
-            for anchor, content, symbols in zip(*(batch.column(c) for c in ("anchor", "content", "symbols"))):
-                data = np.frombuffer(symbols.as_buffer(), np.uint8)
+            for anchor, content, left, symbols, slots in zip(*(batch.column(c).to_pylist() for c in ("anchor", "content", "left", "symbols", "slots"))):
+                data = np.frombuffer(symbols, np.uint8)
                 at = np.arange(len(data) - width + 1)
+                at = at[np.isin((left - at) // SLOT, slots)]
                 h = SpanHasher(data)(at, at + width).view(np.int64)
-                yield pa.record_batch([pa.array(np.full(len(at), anchor.as_py())), pa.array(np.full(len(at), content.as_py())), pa.array(at), pa.array(h)], schema=schema)
+                yield pa.record_batch([pa.array(np.full(len(at), anchor)), pa.array(np.full(len(at), content)), pa.array(at), pa.array(h)], schema=schema)
 
     return run
 
@@ -192,7 +213,12 @@ def repeated_spans(docs: DataFrame, width: int = 400, crowd: int = 256) -> DataF
     packs = 1 + texts.count() // PACK
     ranges = (texts.join(crowded, "anchor", "left_anti").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(packs)).alias("pack"))
               .applyInArrow(_sort_columns(width), "anchor long, content long, low long, high long"))
-    windows = stage(texts.join(crowded, "anchor").select("anchor", "content", "symbols").mapInArrow(_hash_windows(width), "anchor long, content long, at long, h long"), "crowded-windows")
+    # of a large group only the windows whose common core occurs again are hashed one by one
+    large = texts.join(crowded, "anchor").select("anchor", "content", "left", "windows", "symbols")
+    cores = stage(large.mapInArrow(_hash_cores(width), "anchor long, content long, slot long, core long"), "window-cores")
+    again = cores.groupBy("anchor", "slot", "core").count().where("count > 1").drop("count")
+    slots = cores.join(again, ["anchor", "slot", "core"]).groupBy("anchor", "content").agg(F.collect_list("slot").alias("slots"))
+    windows = stage(large.join(slots, ["anchor", "content"]).select("anchor", "content", "left", "symbols", "slots").mapInArrow(_hash_windows(width), "anchor long, content long, at long, h long"), "crowded-windows")
     counted = windows.groupBy("anchor", "h").count().where("count > 1").select("anchor", "h")
     ranges = ranges.union(windows.join(counted, ["anchor", "h"]).groupBy("anchor", "content").agg(F.min("at").alias("low"), F.max("at").alias("high")))
     whole = texts.where("copied").select("anchor", "content", F.lit(0).cast("long").alias("low"), (F.col("windows") - 1).alias("high"))

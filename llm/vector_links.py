@@ -25,6 +25,7 @@ from fixturelake.sources.tables import read_table
 from llm.common import components, stage
 
 BLOCK = 1024
+FEW_DIMENSIONS = 32
 
 
 @dataclass(frozen=True)
@@ -64,13 +65,16 @@ class CapFilters:
         turned = np.split(unit @ rotation, np.cumsum([x.shape[1] for x in lists])[:-1], axis=1)
         scores = [t @ x.T for t, x in zip(turned, lists)]
         ahead = np.cumsum([s.max(1) for s in scores[::-1]], axis=0)[::-1]
-        least = self.height / np.sqrt(unit.shape[1])
+        least = np.full(len(unit), self.height / np.sqrt(unit.shape[1]))
+        if unit.shape[1] < FEW_DIMENSIONS:
+            # caps of that height hold hardly anything here, so the nearest direction counts in any case
+            least = np.minimum(least, ahead[0] - 1e-9)
         row = np.flatnonzero(ahead[0] >= least)
         found, total = np.zeros(len(row), np.int64), np.zeros(len(row))
         for i, s in enumerate(scores):
             rest = ahead[i + 1][row] if i + 1 < len(scores) else 0 * total
             reached = total[:, None] + s[row]
-            at, choice = np.nonzero(reached + rest[:, None] >= least)
+            at, choice = np.nonzero(reached + rest[:, None] >= least[row][:, None])
             row, found, total = row[at], found[at] * self.size + choice, reached[at, choice]
         return row, found
 
