@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixturelake.session import scratch_path
@@ -121,14 +121,16 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
-    """Whole texts (doc_id, text, label) to learn ``label`` from, at most ``per_class`` documents for each value.
+    """Whole texts (doc_id, text, label) to learn ``label`` from, about ``per_class`` documents for each value at most.
 
     Documents held back for testing are left out, as are null labels.  The
     choice follows a hash of doc_id, so it is the same in every run.  A document
     labelled twice counts with its smaller label.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.groupBy("doc_id").agg(F.min("label").alias("label")).withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_class).drop("nth")
-    # per_class rows for each class bound what is broadcast
+    known = known.groupBy("doc_id").agg(F.min("label").alias("label"))
+    share = known.groupBy("label").agg((F.lit(per_class) / F.count("*")).alias("share"))
+    luck = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    # one row for each class, and then about per_class rows for each, bound what is broadcast
+    chosen = known.join(F.broadcast(share), "label").where(luck < F.col("share")).select("doc_id", "label")
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
