@@ -13,6 +13,10 @@ shingle left out, and tolerate one difference, so half as many segments do.
 Nearly empty segments agree by chance and are not indexed.  Some segments more
 than needed are cut to make up for them; a set in which too many are empty is
 cut once more in another way, and so is every set that could match it only there.
+
+Candidates are told apart by parity sketches before whole sets travel.  Two
+sketches differ in no more bits than their sets do in shingles, so a pair whose
+sketches are too far apart is refused without error, for about a thirtieth of the bytes.
 """
 
 from __future__ import annotations
@@ -32,7 +36,9 @@ from llm.common import SpanHasher, components, mix, stage, text_blocks
 
 BAND = 1.25
 CUTS = 12
+# Shingles that documents compared at once hold, as whole sets and as sketches.
 BLOCK_SHINGLES = 1 << 16
+SKETCH_BLOCK_SHINGLES = 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -156,26 +162,91 @@ def _features(width: int, num: int, den: int):
     return run
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bytes of two to four bits for each shingle: whether an odd number of shingles falls on the bit."""
+    bits = 1 << max(int(2 * len(shingles) - 1).bit_length(), 6)
+    place = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=bits) & 1).astype(np.uint8), bitorder="little")
+
+
+def folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch that the same set has in ``size`` bytes."""
+    while len(sketch) > size:
+        sketch = sketch[:len(sketch) // 2] ^ sketch[len(sketch) // 2:]
+    return sketch
+
+
 def _sets(width: int):
-    schema = pa.schema([("id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+    schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("sketch", pa.binary()), ("shingles", pa.list_(pa.int64()))])
 
     def run(batches):
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column("text")):
-                sets = [s.view(np.int64) for s in shingle_sets(data, offsets, width)]
-                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                yield pa.record_batch([batch.column("id").slice(first, len(sets)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))], schema=schema)
+                sets = list(shingle_sets(data, offsets, width))
+                sizes = [len(s) for s in sets]
+                shingles = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(np.concatenate(sets).view(np.int64)))
+                yield pa.record_batch([batch.column("id").slice(first, len(sets)), pa.array(sizes, pa.int64()),
+                                       pa.array([parity_sketch(s).tobytes() for s in sets], pa.binary()), shingles], schema=schema)
+
+    return run
+
+
+def _close_pairs(num: int, den: int):
+    """Pairs whose sketches allow them to be similar enough."""
+
+    def run(batches):
+        for batch in batches:
+            keep = []
+            for n, x, y in zip((den - num) * (batch.column("na").to_numpy() + batch.column("nb").to_numpy()), batch.column("x"), batch.column("y")):
+                x, y = (np.frombuffer(s.as_buffer(), np.uint8) for s in (x, y))
+                size = min(len(x), len(y))
+                keep.append((den + num) * int(np.bitwise_count(folded(x, size) ^ folded(y, size)).sum()) <= n)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
+def _close_blocks(num: int, den: int):
+    """Documents of a block that may be similar to one of another component, under the smallest id that such pairs reach."""
+
+    def run(table: pa.Table, known: pa.Table) -> pa.Table:
+        ids, sides, groups = (table.column(c).to_numpy() for c in ("id", "side", "component"))
+        known = known.sort_by("id").combine_chunks()
+        at = np.searchsorted(known.column("id").to_numpy(), ids)
+        sizes, sketches = known.column("n").to_numpy()[at], known.column("sketch").combine_chunks()
+        found = [np.zeros((0, 3), np.int64)]
+        for rows in _block_rows(table):
+            if len(np.unique(groups[rows])) < 2:
+                continue
+            content = [np.frombuffer(sketches[int(t)].as_buffer(), np.uint8) for t in at[rows]]
+            width = min(map(len, content))
+            signs = np.unpackbits(np.stack([folded(c, width) for c in content]), axis=1).astype(np.float32) * 2 - 1
+            apart = (8 * width - np.rint(signs @ signs.T).astype(np.int64)) // 2
+            near = ((den + num) * apart <= (den - num) * (sizes[rows][:, None] + sizes[rows])) & (groups[rows][:, None] != groups[rows])
+            if (two := sides[rows].astype(bool)).any():
+                near &= two[:, None] != two
+            held = near.any(1)
+            near, rows = near[held][:, held] | np.eye(np.count_nonzero(held), dtype=bool), rows[held]
+            lowest, before = ids[rows], None
+            while before is None or (lowest != before).any():
+                before, lowest = lowest, np.where(near, lowest, np.iinfo(np.int64).max).min(1, initial=np.iinfo(np.int64).max)
+            found.append(np.stack([lowest, sizes[rows], ids[rows]], 1))
+        return pa.table(dict(zip(("entry", "n", "id"), np.unique(np.concatenate(found), axis=0).T)))
+
+    return run
+
+
+def _block_rows(table: pa.Table) -> list[np.ndarray]:
+    """The rows of each block, or pair of blocks, of an entry."""
+    keys = [table.column(c).to_numpy() for c in ("entry", "i", "j")]
+    order = np.lexsort(keys)
+    return np.split(order, np.flatnonzero(np.any([np.diff(k[order]) != 0 for k in keys], axis=0)) + 1)
+
+
 def _join_blocks(num: int, den: int):
     """Links between documents of one block, or of two, that join different components."""
 
     def run(table: pa.Table, texts: pa.Table) -> pa.Table:
-        keys = [table.column(c).to_numpy() for c in ("entry", "i", "j")]
-        order = np.lexsort(keys)
-        changed = np.any([np.diff(k[order]) != 0 for k in keys], axis=0)
         ids, sides, groups = (table.column(c).to_numpy() for c in ("id", "side", "component"))
         texts = texts.sort_by("id")
         lists = texts.column("shingles").combine_chunks()
@@ -188,7 +259,7 @@ def _join_blocks(num: int, den: int):
             return x
 
         found = []
-        for rows in np.split(order, np.flatnonzero(changed) + 1):
+        for rows in _block_rows(table):
             if len({root(g) for g in groups[rows].tolist()}) < 2:
                 continue
             sets = [flat[begin[t]:begin[t + 1]] for t in text[rows]]
@@ -214,6 +285,32 @@ def _join_blocks(num: int, den: int):
     return run
 
 
+def _compare(members: DataFrame, joined: DataFrame, sets: DataFrame, limit: int, function, schema: str) -> DataFrame:
+    """Apply ``function`` to the members (entry, n, id) of each entry that lie in different components.
+
+    They meet in blocks of about ``limit`` shingles, each block with itself and every other of its entry.
+    """
+    placed = members.join(joined.select(F.col("node").alias("id"), "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # entries with the same members are gone through once
+    spread = (placed.groupBy("entry").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("members"),
+                                          F.max("n").alias("largest"), F.bit_xor(F.xxhash64("id")).alias("who"), F.min("id").alias("near"))
+              .where("lo < hi").groupBy("who", "members", "largest", "near").agg(F.min("entry").alias("entry")))
+    blocks = F.ceil(F.col("members") * F.col("largest") / limit).cast("int")
+    open_members = placed.join(spread.select("entry", "near", blocks.alias("blocks")), "entry")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    meet = (open_members.withColumn("block", block)
+            .select("entry", "near", "blocks", "id", "n", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .select("entry", "near", "blocks", "id", "n", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                    (F.col("block") > F.col("other")).cast("int").alias("side")))
+    meet = stage(meet, "shingle-blocks")
+    packs = 1 + (meet.agg(F.sum("n")).first()[0] or 0) // (4 * limit)
+    # small entries that start from the same document mostly hold the same ones, whose sets then travel once
+    together = F.when(F.col("blocks") == 1, F.xxhash64("near", F.pmod("entry", F.lit(4)))).otherwise(F.xxhash64("entry", "i", "j"))
+    packed = meet.select("entry", "i", "j", "side", "id", "component", F.pmod(together, F.lit(packs)).alias("pack"))
+    needed = packed.select("pack", "id").distinct().join(sets, "id").select("pack", *sets.columns).toDF("pack", *sets.columns)
+    return packed.groupBy("pack").cogroup(needed.groupBy("pack")).applyInArrow(function, schema).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, num: int = 4, den: int = 5) -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of num / den or more.
 
@@ -235,38 +332,26 @@ def near_duplicates(docs: DataFrame, width: int = 5, num: int = 4, den: int = 5)
     members = stage(members.select("entry", "n", "id"), "shingle-members")
 
     near = members.select("id").distinct()
-    sets = stage(source.join(near, "id").mapInArrow(_sets(width), "id long, shingles array<long>").dropDuplicates(["id"]), "shingle-sets")
+    sets = stage(source.join(near, "id").mapInArrow(_sets(width), "id long, n long, sketch binary, shingles array<long>").dropDuplicates(["id"]), "shingle-sets")
 
     # first each document against the first of its entry
     first = members.groupBy("entry").agg(F.min("id").alias("a"))
     pairs = members.join(first, "entry").where("id > a").select("a", F.col("id").alias("b")).distinct()
+    close = (pairs.join(sets.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("sketch").alias("x")), "a")
+             .join(sets.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("sketch").alias("y")), "b")
+             .mapInArrow(_close_pairs(num, den), "a long, b long"))
+    close = stage(close, "shingle-pairs")
     common = F.size(F.array_intersect("x", "y"))
-    links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+    links = (close.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
              .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
              .where(den * common >= num * (F.size("x") + F.size("y") - common)).select("a", "b"))
     links = stage(links, "shingle-links")
     joined = components(links)
 
-    # then documents that share an entry but are not yet connected, in blocks of bounded size
-    placed = members.join(joined.select(F.col("node").alias("id"), "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    # entries with the same members are gone through once; in one of two, its pair has been compared
-    spread = (placed.groupBy("entry").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("members"),
-                                          F.max("n").alias("largest"), F.bit_xor(F.xxhash64("id")).alias("who"), F.min("id").alias("near"))
-              .where("lo < hi and members > 2").groupBy("who", "members", "largest", "near").agg(F.min("entry").alias("entry")))
-    blocks = F.ceil(F.col("members") * F.col("largest") / BLOCK_SHINGLES).cast("int")
-    open_members = placed.join(spread.select("entry", "near", blocks.alias("blocks")), "entry")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    meet = (open_members.withColumn("block", block)
-            .select("entry", "near", "blocks", "id", "n", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-            .select("entry", "near", "blocks", "id", "n", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                    (F.col("block") > F.col("other")).cast("int").alias("side")))
-    meet = stage(meet, "shingle-blocks")
-    packs = 1 + (meet.agg(F.sum("n")).first()[0] or 0) // (4 * BLOCK_SHINGLES)
-    # small entries that start from the same document mostly hold the same ones, whose sets then travel once
-    together = F.when(F.col("blocks") == 1, F.xxhash64("near", F.pmod("entry", F.lit(4)))).otherwise(F.xxhash64("entry", "i", "j"))
-    packed = meet.select("entry", "i", "j", "side", "id", "component", F.pmod(together, F.lit(packs)).alias("pack"))
-    needed = packed.select("pack", "id").distinct().join(sets, "id").select("pack", "id", "shingles").toDF("pack", "id", "shingles")
-    more = packed.groupBy("pack").cogroup(needed.groupBy("pack")).applyInArrow(_join_blocks(num, den), "a long, b long").distinct()
+    # then documents that share an entry but are not yet connected: by sketches, and what these leave by whole sets
+    clusters = _compare(members, joined, sets.select("id", "n", "sketch"), SKETCH_BLOCK_SHINGLES, _close_blocks(num, den), "entry long, n long, id long")
+    clusters = stage(clusters, "shingle-clusters")
+    more = _compare(clusters, joined, sets.select("id", "shingles"), BLOCK_SHINGLES, _join_blocks(num, den), "a long, b long")
     more = stage(more, "shingle-more")
     final = components(links.union(more))
 
