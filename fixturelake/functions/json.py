@@ -19,6 +19,23 @@ def parse(col: Column | str) -> Column:
     return F.try_parse_json(c)
 
 
+def parse_document(col: Column | str) -> Column:
+    """Text that holds one JSON value to variant; NULL for anything else, also for text after that value.
+
+    The parser stops at the end of the first value, so the text is read as the
+    first of two elements, and the second must be where it was put.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    both = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"end of text"]')))
+    alone = (get(both, "$[1]", "string") == "end of text") & get_variant(both, "$[2]").isNull()
+    return F.when(alone, get_variant(both, "$[0]"))
+
+
+def number(v: Column) -> Column:
+    """A JSON number as a double; NULL for text, even if it reads as a number, and for anything else."""
+    return F.to_json(v).try_cast("double")
+
+
 def get(v: Column, path: str, type_: str) -> Column:
     """Value at a ``$.a.b`` path cast to a SQL type, NULL when absent."""
     return F.try_variant_get(v, path, type_)

@@ -19,7 +19,7 @@ COUNT_PATH = {"teams": "$.count", "matches": "$.resultSet.count"}
 
 def parsed(responses: DataFrame) -> DataFrame:
     """Adds the parsed body ``_v`` (NULL when empty or unreadable)."""
-    return responses.withColumn("_v", J.parse(F.col("body")))
+    return responses.withColumn("_v", J.parse_document("body"))
 
 
 def problem_column(endpoint: str) -> F.Column:
@@ -28,12 +28,12 @@ def problem_column(endpoint: str) -> F.Column:
     arr = J.get_array(v, ARRAY_PATH[endpoint])
     rule = F.when(v.isNull(), "unreadable").when(arr.isNull(), "not_a_list")
     if endpoint == "standings":
-        sid = J.get(v, "$.season.id", "bigint")
-        return rule.when(sid.isNull() | (sid == 0), "no_season_id")
-    count = J.get(v, COUNT_PATH[endpoint], "bigint")
+        sid = J.get_variant(v, "$.season.id")
+        return rule.when(sid.isNull() | J.is_json_null(sid) | (J.number(sid) == 0), "no_season_id")
+    count = J.get_variant(v, COUNT_PATH[endpoint])
     no_id = F.exists(arr, lambda e: J.get_variant(e, "$.id").isNull())
     return (rule.when(F.size(arr) == 0, "empty")
-            .when(count.isNotNull() & (count != F.size(arr)), "count_mismatch")
+            .when(count.isNotNull() & ~J.is_json_null(count) & ~J.number(count).eqNullSafe(F.size(arr)), "count_mismatch")
             .when(no_id, "missing_id"))
 
 

@@ -63,6 +63,28 @@ def test_teams_and_standings_rules(spark):
            "D_standings.json": "not_a_list"}
 
 
+@pytest.mark.parametrize("after", [" x", "}", ",{}", "]", '{"matches":[]}'])
+def test_text_after_the_document_is_unreadable(spark, after):
+    # Made-up body followed by text that doesn't belong to it.
+    body = '{"matches":[{"id":1}]}'
+    got = problems(spark, "matches", [("A_matches.json", body + after), ("B_matches.json", f" {body}\n")])
+    assert got == {"A_matches.json": "unreadable", "B_matches.json": None}
+
+
+def test_counts_are_compared_as_numbers(spark):
+    # Made-up counts for a list of one team.
+    counts = {"A": "1", "B": "1.0", "C": "null", "D": '"1"', "E": '"abc"', "F": "1.9", "G": "true", "H": "[1]"}
+    got = problems(spark, "teams", [(f"{k}_teams.json", f'{{"count":{c},"teams":[{{"id":4}}]}}') for k, c in counts.items()])
+    assert got == {f"{k}_teams.json": None if k in "ABC" else "count_mismatch" for k in counts}
+
+
+def test_only_a_missing_null_or_zero_season_id_is_refused(spark):
+    # Made-up season ids.
+    ids = {"A": "0.5", "B": '"x1"', "C": "77", "D": "0", "E": "0.0", "F": "null"}
+    got = problems(spark, "standings", [(f"{k}_standings.json", f'{{"season":{{"id":{i}}},"standings":[]}}') for k, i in ids.items()])
+    assert got == {f"{k}_standings.json": None if k in "ABC" else "no_season_id" for k in ids}
+
+
 def test_file_names(spark):
     df = responses(spark, [("AB1_matches_2024.json", "{}"), ("AB1_teams.json", "{}"), ("notes.txt", "{}"),
                            ("AB1_players.json", "{}")])
