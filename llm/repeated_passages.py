@@ -158,8 +158,8 @@ def _sort_columns(width: int):
 
 
 def _hash_cores(width: int):
-    """What all windows in each run of SLOT places around the anchor have in common."""
-    schema = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("slot", pa.int64()), ("core", pa.int64())])
+    """Hashes of what all windows in each run of SLOT places around the anchor have in common (core) and cover (hull)."""
+    schema = pa.schema([(c, pa.int64()) for c in ("anchor", "content", "slot", "core", "hull", "low", "high")])
 
     def run(batches):
         for batch in batches:
@@ -168,9 +168,11 @@ def _hash_cores(width: int):
                 # a window that starts ``back`` bytes before the anchor lies in slot back // SLOT
                 slots = np.arange((left - n + 1) // SLOT, left // SLOT + 1)
                 start = left - slots * SLOT
-                h = SpanHasher(np.frombuffer(symbols, np.uint8))(start, start - SLOT + 1 + width)
-                out += [(anchor, content, s, c) for s, c in zip(slots.tolist(), h.view(np.int64).tolist())]
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 4)], schema=schema)
+                low, high = np.maximum(start - SLOT + 1, 0), np.minimum(start, n - 1)
+                hashed = SpanHasher(np.frombuffer(symbols, np.uint8))
+                core, hull = (hashed(a, b).view(np.int64) for a, b in ((start, start - SLOT + 1 + width), (low, high + width)))
+                out += [(anchor, content, *r) for r in zip(*(c.tolist() for c in (slots, core, hull, low, high)))]
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 7)], schema=schema)
 
     return run
 
@@ -197,7 +199,9 @@ def repeated_spans(docs: DataFrame, width: int = 400, crowd: int = 256) -> DataF
     """
     found = stage(docs.mapInArrow(_find_stretches(width), "k1 long, k2 long, anchor long, content long, first long, last long, at long"), "stretches")
     again = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("lo"), F.max("content").alias("hi")).where("n > 1")
-    found = stage(found.join(again.select("anchor", F.expr("lo = hi").alias("same")), "anchor"), "repeated-anchors")
+    # written first, so that the join is a stage of its own, in which a frequent anchor can be split over tasks
+    again = stage(again.select("anchor", F.expr("lo = hi").alias("same")), "anchors")
+    found = stage(found.join(again, "anchor"), "repeated-anchors")
     span = [F.col("first").alias("start"), (F.col("last") + width).alias("end")]
     alike = found.where("same").select("k1", "k2", *span)
 
@@ -213,14 +217,18 @@ def repeated_spans(docs: DataFrame, width: int = 400, crowd: int = 256) -> DataF
     packs = 1 + texts.count() // PACK
     ranges = (texts.join(crowded, "anchor", "left_anti").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(packs)).alias("pack"))
               .applyInArrow(_sort_columns(width), "anchor long, content long, low long, high long"))
-    # of a large group only the windows whose common core occurs again are hashed one by one
+    # in a large group, places whose hull occurs again repeat as a whole; one stretch stands for them, and its windows
+    # are hashed one by one only where the core also occurs in another hull
     large = texts.join(crowded, "anchor").select("anchor", "content", "left", "windows", "symbols")
-    cores = stage(large.mapInArrow(_hash_cores(width), "anchor long, content long, slot long, core long"), "window-cores")
-    again = cores.groupBy("anchor", "slot", "core").count().where("count > 1").drop("count")
-    slots = cores.join(again, ["anchor", "slot", "core"]).groupBy("anchor", "content").agg(F.collect_list("slot").alias("slots"))
+    cores = stage(large.mapInArrow(_hash_cores(width), "anchor long, content long, slot long, core long, hull long, low long, high long"), "window-cores")
+    place = ["anchor", "slot", "core"]
+    hulls = stage(cores.groupBy(*place, "hull").agg(F.min("content").alias("content"), F.count("*").alias("copies")), "window-hulls")
+    alike_hulls = cores.join(hulls.where("copies > 1").select(*place, "hull"), [*place, "hull"]).select("anchor", "content", "low", "high")
+    again = hulls.groupBy(*place).count().where("count > 1").drop("count")
+    slots = hulls.join(again, place).groupBy("anchor", "content").agg(F.collect_list("slot").alias("slots"))
     windows = stage(large.join(slots, ["anchor", "content"]).select("anchor", "content", "left", "symbols", "slots").mapInArrow(_hash_windows(width), "anchor long, content long, at long, h long"), "crowded-windows")
     counted = windows.groupBy("anchor", "h").count().where("count > 1").select("anchor", "h")
-    ranges = ranges.union(windows.join(counted, ["anchor", "h"]).groupBy("anchor", "content").agg(F.min("at").alias("low"), F.max("at").alias("high")))
+    ranges = ranges.union(windows.join(counted, ["anchor", "h"]).groupBy("anchor", "content").agg(F.min("at").alias("low"), F.max("at").alias("high"))).union(alike_hulls)
     whole = texts.where("copied").select("anchor", "content", F.lit(0).cast("long").alias("low"), (F.col("windows") - 1).alias("high"))
     ranges = ranges.union(whole).groupBy("anchor", "content").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     partly = found.where("not same").join(ranges, ["anchor", "content"]).select("k1", "k2", (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + width).alias("end"))
