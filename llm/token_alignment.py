@@ -29,11 +29,12 @@ from sentencepiece import SentencePieceProcessor
 
 from fixturelake.sources.tables import read_table
 
-from llm.bpe import TABLE_WORDS, WordTable, model_text
+from llm.bpe import WordTable, model_text
 from llm.common import stage, text_blocks
 
 PIECE_FILE = "piece_bpe_32k.model"
-BLOCK_BYTES = 1 << 22
+# Distinct words that a task keeps with their pieces.
+TABLE_WORDS = 600_000
 # Bytes after which a text may take another place in the lockstep.
 LANE_BYTES = 1 << 10
 _SPACED = re.compile(" +[^ ]*")
@@ -77,34 +78,35 @@ class Aligner:
         return Alignment(self, texts)
 
 
-def lockstep(ends_a: np.ndarray, ends_b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray, stop_a: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def lockstep(ends_a: np.ndarray, ends_b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray, stop_a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge many pairs of stretches of two lists of token ends at once.
 
     A merge starts at places ``at_a`` and ``at_b`` and is through when the first
-    reaches ``stop_a``, where both lists end alike.  Returns the links as places
-    in both lists, and the ends at which both are cut, in order.
+    reaches ``stop_a``, where both lists end alike.  Returns the places in both
+    lists of each link, and of the tokens before each cut in order.
     """
     state = np.stack([at_a, at_b, stop_a])
     state = state[:, state[0] < state[2]]
-    links, cuts = [np.zeros((2, 0), np.int64)], [np.zeros(0, np.int64)]
+    links, cuts = [np.zeros((2, 0), np.int64)], [np.zeros((2, 0), np.int64)]
     while state.shape[1]:
-        links.append(state[:2].copy())
-        a, b = ends_a[state[0]], ends_b[state[1]]
-        cuts.append(a[a == b])
+        places = state[:2].copy()
+        links.append(places)
+        a, b = ends_a[places[0]], ends_b[places[1]]
+        cuts.append(places[:, a == b])
         state[0] += a <= b
         state[1] += b <= a
         open_ = state[0] < state[2]
         if not open_.all():
             state = state[:, open_]
-    link_a, link_b = np.concatenate(links, axis=1)
-    return link_a, link_b, np.sort(np.concatenate(cuts))
+    return np.concatenate(links, axis=1), np.sort(np.concatenate(cuts, axis=1), axis=1)
 
 
 class Alignment:
     """Tokens, links and groups of a block of texts, all as flat arrays.
 
     ``begin_a`` and ``begin_b`` give the first token of each text, and
-    ``group_a`` and ``group_b`` the group of each token.
+    ``group_a`` and ``group_b`` the group of each token.  ``last_a`` and
+    ``last_b`` are 1 for the last token of a group, and ``cuts`` holds their places.
     """
 
     def __init__(self, by: Aligner, texts: list[str]) -> None:
@@ -123,9 +125,11 @@ class Alignment:
         chosen = np.searchsorted(edges, np.arange(0, len(data), LANE_BYTES))
         lanes = np.unique(np.concatenate([sizes[:-1], edges[chosen[chosen < len(edges)]]]))
         at_a, at_b = np.searchsorted(ends_a, lanes, "right"), np.searchsorted(ends_b, lanes, "right")
-        self.link_a, self.link_b, cuts = lockstep(ends_a, ends_b, at_a, at_b, np.append(at_a[1:], len(ends_a)))
-        self.group_a, self.group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
-        self.groups = np.diff(np.searchsorted(cuts, sizes, "right"))
+        (self.link_a, self.link_b), self.cuts = lockstep(ends_a, ends_b, at_a, at_b, np.append(at_a[1:], len(ends_a)))
+        self.last_a, self.last_b = np.zeros(len(ends_a), np.int64), np.zeros(len(ends_b), np.int64)
+        self.last_a[self.cuts[0]] = self.last_b[self.cuts[1]] = 1
+        self.group_a, self.group_b = np.cumsum(self.last_a) - self.last_a, np.cumsum(self.last_b) - self.last_b
+        self.groups = np.diff(np.searchsorted(self.cuts[0], self.begin_a))
 
     def texts_of(self, token_a: np.ndarray) -> np.ndarray:
         """The text in which each token of the first tokenizer lies."""
@@ -133,12 +137,10 @@ class Alignment:
 
     def written(self) -> list[bytes]:
         """The groups of each text, as in ``1,2|3;4|5,6``."""
-        first_a = np.searchsorted(self.group_a, np.arange(len(self.group_a) + len(self.group_b) + 1))
-        first_b = np.searchsorted(self.group_b, np.arange(len(first_a)))
         out = np.zeros(len(self.ids_a) + len(self.ids_b), np.int64)
-        last_a, last_b = (np.diff(g, append=-1) != 0 for g in (self.group_a, self.group_b))
-        out[np.arange(len(self.ids_a)) + first_b[self.group_a]] = 2 * self.ids_a + last_a
-        out[np.arange(len(self.ids_b)) + first_a[self.group_b + 1]] = 2 * (len(self.by.length_a) + self.ids_b) + last_b
+        first_b = np.append(0, self.cuts[1] + 1)
+        out[np.arange(len(self.ids_a)) + first_b[self.group_a]] = 2 * self.ids_a + self.last_a
+        out[np.arange(len(self.ids_b)) + self.cuts[0][self.group_b] + 1] = 2 * (len(self.by.length_a) + self.ids_b) + self.last_b
         characters = self.by.words[out]
         begin = np.concatenate([[0], np.cumsum(np.count_nonzero(characters, axis=1))])[self.begin_a + self.begin_b]
         text = characters[characters > 0].tobytes()
@@ -169,7 +171,7 @@ def _lists(flat: np.ndarray, begin: np.ndarray, kind: pa.DataType) -> pa.Array:
 def _blocks(batches, a: str, b: bytes):
     aligner = _aligner(a, b)
     for batch in batches:
-        for first, _, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
+        for first, _, offsets in text_blocks(batch.column("text")):
             rows = batch.slice(first, len(offsets) - 1)
             yield rows.column("row"), aligner([t or "" for t in rows.column("text").to_pylist()])
 
