@@ -37,6 +37,8 @@ def symbols(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[n
     s = _SYMBOLS[data]
     keep = np.ones(len(s), bool)
     keep[1:] = (s[1:] > 0) | (s[:-1] > 0)
+    # a gap at the edge of two texts belongs to both
+    keep[offsets[:-1][np.diff(offsets) > 0]] = True
     starts = np.concatenate([[0], np.cumsum(keep)])[offsets]
     s = codes[s[keep]]
     size = codes.max() + 1

@@ -12,6 +12,7 @@ All of it runs on DataFrame functions.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 from operator import add
 
@@ -26,10 +27,14 @@ VOCABULARY = 2000
 STEPS = 60
 CLOSE = 1e-3
 _START = "\n"  # stands before each text's words; no word holds a line end
+# Characters of scripts that are written without spaces: Thai to Tibetan, Burmese, Khmer, kana and ideographs.
+_UNSPACED = "([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff])"
 
 
 def _words(text: str) -> Column:
-    return F.split(F.translate(F.lower(F.coalesce(F.col(text), F.lit(""))), "\n", " "), " ")
+    """The words of a text; in scripts without spaces each character is one."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), _UNSPACED, " $1 ")
+    return F.filter(F.split(F.translate(spaced, "\n", " "), " "), lambda w: w != "")
 
 
 def word_weights(sample: DataFrame, domains: list[str]) -> DataFrame:
@@ -65,6 +70,7 @@ def fit_rates(shares: DataFrame, targets: list[float], least: float) -> Column:
 
     Rates start from 1 and never fall under ``least``.  Each step lowers a rate by
     the excess of the row's domains, relative to their size, and projects it.
+    Targets that are still missed after the last step are named in a warning.
     """
     domains = range(len(targets))
     rate = F.lit(1.0)
@@ -76,7 +82,10 @@ def fit_rates(shares: DataFrame, targets: list[float], least: float) -> Column:
         excess = [(t - goal) / n if n else 0.0 for t, goal, n in zip(totals, targets, sizes)]
         if all(abs(t - goal) <= CLOSE * goal for t, goal, n in zip(totals, targets, sizes) if n):
             break
+        gap = max(abs(t - goal) / goal for t, goal, n in zip(totals, targets, sizes) if n and goal) if any(targets) else 0.0
         rate = F.greatest(F.lit(float(least)), rate - reduce(add, [F.col(f"p{i}") * e for i, e in enumerate(excess)]))
+    else:
+        warnings.warn(f"after {STEPS} steps a domain still had {gap:.1%} more or less than its target", stacklevel=2)
     return rate
 
 

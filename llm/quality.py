@@ -165,7 +165,7 @@ def _measure(batches):
 
 def learn(docs: DataFrame, labels: DataFrame, per_class: int = 8000) -> AdditiveModel:
     """A model from at most ``per_class`` documents with quality = 1 and as many with 0, weighted by how common each is."""
-    known = labels.where("quality in (0, 1)")
+    known = labels.where("quality in (0, 1)").where(~held_out())
     sample = training_sample(docs, known, "quality", per_class).select(F.col("label").cast("double").alias("label"), "text")
     found = sample.mapInArrow(_measure, ", ".join(f"{c} double" for c in ("label", *FEATURES))).toPandas().sort_values(["label", *FEATURES])
     y = found.label.to_numpy()

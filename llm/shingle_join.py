@@ -14,6 +14,10 @@ Nearly empty segments agree by chance and are not indexed.  Some segments more
 than needed are cut to make up for them; a set in which too many are empty is
 cut once more in another way, and so is every set that could match it only there.
 
+Most entries belong to one set alone.  So entries first meet as short hashes,
+packed by hash range for whole runs of documents, and only those that different
+sets hold become rows.  Two entries that fall on one hash cost a comparison.
+
 Candidates are told apart by parity sketches before whole sets travel.  Two
 sketches differ in no more bits than their sets do in shingles, so a pair whose
 sketches are too far apart is refused without error, for about a thirtieth of the bytes.
@@ -39,6 +43,8 @@ CUTS = 12
 # Shingles that documents compared at once hold, as whole sets and as sketches.
 BLOCK_SHINGLES = 1 << 16
 SKETCH_BLOCK_SHINGLES = 1 << 20
+# Shingles of all documents for each range of entry hashes, which one task holds.
+RANGE_SHINGLES = 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -142,26 +148,88 @@ def _band_entries(shingles: np.ndarray, band: int, segments: int, neighbours: bo
     return out
 
 
-def _features(width: int, num: int, den: int):
-    schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()), ("entries", pa.list_(pa.int64()))])
+def set_hashes(shingles: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    """Two hashes that equal sets share."""
+    with np.errstate(over="ignore"):
+        return mix(shingles).sum(dtype=np.uint64), mix(shingles * np.uint64(5) + np.uint64(1)).sum(dtype=np.uint64)
+
+
+def _features(width: int):
+    schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()), ("sketch", pa.binary())])
 
     def run(batches):
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column("text")):
-                sizes, hashes, entries = [], [], []
-                with np.errstate(over="ignore"):
-                    for s in shingle_sets(data, offsets, width):
-                        sizes.append(len(s))
-                        hashes.append((mix(s).sum(dtype=np.uint64), mix(s * np.uint64(5) + np.uint64(1)).sum(dtype=np.uint64)))
-                        entries.append(index_entries(s, num, den).view(np.int64))
-                h = np.array(hashes, np.uint64).view(np.int64).reshape(-1, 2)
-                ends = np.cumsum([0, *map(len, entries)]).astype(np.int32)
-                yield pa.record_batch([batch.column("id").slice(first, len(sizes)), pa.array(sizes, pa.int64()), pa.array(h[:, 0]), pa.array(h[:, 1]),
-                                       pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(entries)))], schema=schema)
+                sets = list(shingle_sets(data, offsets, width))
+                h = np.array([set_hashes(s) for s in sets], np.uint64).view(np.int64).reshape(-1, 2)
+                yield pa.record_batch([batch.column("id").slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(h[:, 0]), pa.array(h[:, 1]),
+                                       pa.array([parity_sketch(s).tobytes() if len(s) else b"" for s in sets], pa.binary())], schema=schema)
 
     return run
 
 
+_PACK = pa.schema([("range", pa.int64()), ("keys", pa.binary()), ("owners", pa.binary()), ("sets", pa.binary())])
+_SHARED = pa.schema([("entry", pa.int64()), ("h1", pa.int64())])
+
+
+def _packed_entries(width: int, num: int, den: int, ranges: int):
+    """The index entries of runs of documents, one pack for each range of their hashes.
+
+    A pack holds an entry once, as four bytes and the number of a set that has
+    it.  Entries that several sets of the run hold are known to be shared, and
+    these sets go into packs of their own, which have no range.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column("text")):
+                sets = {set_hashes(s)[0]: s for s in shingle_sets(data, offsets, width) if len(s)}
+                entries = [index_entries(s, num, den) for s in sets.values()]
+                entry = np.concatenate([np.zeros(0, np.uint64), *entries])
+                owner = np.repeat(np.arange(len(sets), dtype=np.uint32), [len(e) for e in entries])
+                place, key = (entry % np.uint64(ranges)).astype(np.int64), (entry >> np.uint64(32)).astype(np.uint32)
+                order = np.lexsort([key, place])
+                place, key, owner = place[order], key[order], owner[order]
+                new = np.append(True, (np.diff(place) != 0) | (np.diff(key) != 0))[:len(key)]
+                shared = ~new
+                shared[:-1] |= ~new[1:]
+                names = np.array(list(sets), np.uint64)
+                rows = [(-1 - int(names[0] % np.uint64(ranges)), (place << 32 | key)[shared].tobytes(), owner[shared].tobytes(), names.tobytes())] if shared.any() else []
+                place, key, owner = place[new], key[new], owner[new]
+                edges = np.append(np.flatnonzero(np.diff(place, prepend=-1)), len(place))
+                for i, j in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                    # sorted keys in planes of bytes, and only the sets in use, compress well
+                    used, own = np.unique(owner[i:j], return_inverse=True)
+                    rows.append((int(place[i]), key[i:j].view(np.uint8).reshape(-1, 4).T.tobytes(), own.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32).tobytes(), names[used].tobytes()))
+                yield pa.record_batch([pa.array(c, t.type) for c, t in zip(zip(*rows), _PACK)] if rows else [pa.array([], t.type) for t in _PACK], schema=_PACK)
+
+    return run
+
+
+def _shared_entries(table: pa.Table) -> pa.Table:
+    """The entries of a range that different sets hold, with the sets."""
+    place, entries, sets = table.column("range")[0].as_py(), [], []
+    for keys, owners, names in zip(*(table.column(c) for c in ("keys", "owners", "sets"))):
+        keys, names = np.frombuffer(keys.as_buffer(), np.uint8), np.frombuffer(names.as_buffer(), np.int64)
+        if place < 0:
+            entry = keys.view(np.int64)
+        else:
+            entry = np.ascontiguousarray(keys.reshape(4, -1).T).view(np.uint32).ravel().astype(np.int64)
+        owners = np.frombuffer(owners.as_buffer(), np.uint16 if len(owners.as_buffer()) == 2 * len(entry) else np.uint32)
+        entries.append(entry)
+        sets.append(names[owners])
+    entry, owner = np.concatenate(entries), np.concatenate(sets)
+    if place >= 0:
+        order = np.lexsort([owner, entry])
+        entry, owner = entry[order], owner[order]
+        new = np.append(True, (np.diff(entry) != 0) | (np.diff(owner) != 0))
+        entry, owner = entry[new], owner[new]
+        twice = np.append(False, np.diff(entry) == 0)
+        twice[:-1] |= twice[1:]
+        entry, owner = entry[twice] | place << 32, owner[twice]
+    return pa.table([entry, owner], schema=_SHARED)
+
+
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     """Bytes of two to four bits for each shingle: whether an odd number of shingles falls on the bit."""
     bits = 1 << max(int(2 * len(shingles) - 1).bit_length(), 6)
@@ -177,7 +245,7 @@ def folded(sketch: np.ndarray, size: int) -> np.ndarray:
 
 
 def _sets(width: int):
-    schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("sketch", pa.binary()), ("shingles", pa.list_(pa.int64()))])
+    schema = pa.schema([("id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
     def run(batches):
         for batch in batches:
@@ -185,8 +253,7 @@ def _sets(width: int):
                 sets = list(shingle_sets(data, offsets, width))
                 sizes = [len(s) for s in sets]
                 shingles = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(np.concatenate(sets).view(np.int64)))
-                yield pa.record_batch([batch.column("id").slice(first, len(sets)), pa.array(sizes, pa.int64()),
-                                       pa.array([parity_sketch(s).tobytes() for s in sets], pa.binary()), shingles], schema=schema)
+                yield pa.record_batch([batch.column("id").slice(first, len(sets)), shingles], schema=schema)
 
     return run
 
@@ -321,26 +388,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, num: int = 4, den: int = 5)
     Rows with a null doc_id come back with a null component and link nothing.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    features = stage(source.mapInArrow(_features(width, num, den), "id long, n long, h1 long, h2 long, entries array<long>"), "shingle-features")
+    features = stage(source.mapInArrow(_features(width), "id long, n long, h1 long, h2 long, sketch binary"), "shingle-features")
     known = features.where("id is not null and n > 0")
     classes = stage(known.groupBy("n", "h1", "h2").agg(F.min("id").alias("rep"), F.count("*").alias("copies")), "shingle-classes")
 
-    # entries that more than one class holds; a class is known by its first hash here, so copies fall together before the shuffle
-    entries = known.select("id", "n", "h1", "h2", F.explode("entries").alias("entry"))
-    shared = entries.groupBy("entry").agg(F.min("h1").alias("lo"), F.max("h1").alias("hi")).where("lo < hi").select("entry")
-    members = entries.join(shared, "entry").groupBy("entry", "n", "h1", "h2").agg(F.min("id").alias("id"))
-    members = stage(members.select("entry", "n", "id"), "shingle-members")
+    # entries that more than one class holds; a class is known by its first hash here
+    ranges = 1 + (classes.agg(F.sum("n")).first()[0] or 0) // RANGE_SHINGLES
+    packs = source.where("id is not null").mapInArrow(_packed_entries(width, num, den, ranges), "range long, keys binary, owners binary, sets binary")
+    shared = packs.groupBy("range").applyInArrow(_shared_entries, "entry long, h1 long").distinct()
+    members = stage(shared.join(classes, "h1").select("entry", "n", F.col("rep").alias("id")), "shingle-members")
 
     near = members.select("id").distinct()
-    sets = stage(source.join(near, "id").mapInArrow(_sets(width), "id long, n long, sketch binary, shingles array<long>").dropDuplicates(["id"]), "shingle-sets")
+    sketches = stage(features.join(near, "id").select("id", "n", "sketch").dropDuplicates(["id"]), "shingle-sketches")
+
+    def whole_sets(ids: DataFrame) -> DataFrame:
+        return stage(source.join(ids.distinct(), "id").mapInArrow(_sets(width), "id long, shingles array<long>").dropDuplicates(["id"]), "shingle-sets")
 
     # first each document against the first of its entry
     first = members.groupBy("entry").agg(F.min("id").alias("a"))
     pairs = members.join(first, "entry").where("id > a").select("a", F.col("id").alias("b")).distinct()
-    close = (pairs.join(sets.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("sketch").alias("x")), "a")
-             .join(sets.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("sketch").alias("y")), "b")
+    close = (pairs.join(sketches.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("sketch").alias("x")), "a")
+             .join(sketches.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("sketch").alias("y")), "b")
              .mapInArrow(_close_pairs(num, den), "a long, b long"))
     close = stage(close, "shingle-pairs")
+    sets = whole_sets(close.select(F.col("a").alias("id")).union(close.select("b")))
     common = F.size(F.array_intersect("x", "y"))
     links = (close.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
              .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
@@ -349,9 +420,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, num: int = 4, den: int = 5)
     joined = components(links)
 
     # then documents that share an entry but are not yet connected: by sketches, and what these leave by whole sets
-    clusters = _compare(members, joined, sets.select("id", "n", "sketch"), SKETCH_BLOCK_SHINGLES, _close_blocks(num, den), "entry long, n long, id long")
+    clusters = _compare(members, joined, sketches, SKETCH_BLOCK_SHINGLES, _close_blocks(num, den), "entry long, n long, id long")
     clusters = stage(clusters, "shingle-clusters")
-    more = _compare(clusters, joined, sets.select("id", "shingles"), BLOCK_SHINGLES, _join_blocks(num, den), "a long, b long")
+    more = _compare(clusters, joined, whole_sets(clusters.select("id")), BLOCK_SHINGLES, _join_blocks(num, den), "a long, b long")
     more = stage(more, "shingle-more")
     final = components(links.union(more))
 

@@ -155,7 +155,8 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = 3000, exceptions:
     Words that clean documents use although they start like an entry become exceptions.
     """
     phrases = [fold(p) for p in exceptions or []]
-    sample = training_sample(docs, labels.where("toxic in (0, 1)"), "toxic", per_class).select("text", F.col("label").cast("int").alias("label")).persist()
+    known = labels.where("toxic in (0, 1)").where(~held_out())
+    sample = training_sample(docs, known, "toxic", per_class).select("text", F.col("label").cast("int").alias("label")).persist()
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
         sample.unpersist()
@@ -173,7 +174,7 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = 3000, exceptions:
     lexicon = Lexicon(weights, phrases)
     run, kinds = _measure_all(lexicon, ["label"], "label int")
     found = sample.mapInArrow(run, kinds).toPandas()
-    rates = labels.where("toxic in (0, 1)").groupBy("toxic").count().collect()
+    rates = known.groupBy("toxic").count().collect()
     share = {r.toxic: r["count"] / sizes[r.toxic] for r in rates if r.toxic in sizes}
     x = np.column_stack([np.ones(len(found)), np.log1p(found.weight), np.log1p(found.words)])
     lexicon.scale = tuple(_logistic(x, found.label.to_numpy(float), found.label.map(share).to_numpy(float)).tolist())
