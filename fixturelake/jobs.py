@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fixturelake import schemas as _schemas
 from fixturelake import session
 from fixturelake.model import Model
+from fixturelake.operators import history as H
 from fixturelake.operators import ingest as I
 from fixturelake.operators import marts as M
 from fixturelake.operators import merge as MG
@@ -21,6 +22,7 @@ from fixturelake.operators import serving as V
 from fixturelake.operators import staging
 from fixturelake.operators import standings as S
 from fixturelake.plans import load as L
+from fixturelake.plans import nightly as N
 from fixturelake.plans import pipeline as P
 from fixturelake.plans import publish as PB
 from fixturelake.plans import refresh as R
@@ -368,7 +370,8 @@ def explode_standings(spark, root, loaded_at=None):
     return I.explode_standings(v, loaded_at if loaded_at is not None else _batch_time())
 
 
-def select_scope(spark, root, codes=None, endpoints=("teams", "matches", "standings"), season=None):
+def _requested(spark, root, codes):
+    """The requested competition codes as a table; unknown ones are an error."""
     comps = read_table(spark, root, "competitions")
     if codes is None:
         wanted = comps.select("competition_code")
@@ -379,6 +382,11 @@ def select_scope(spark, root, codes=None, endpoints=("teams", "matches", "standi
     unknown = wanted.join(comps, "competition_code", "left_anti").collect()
     if unknown:
         raise ValueError(f"unknown competition codes: {sorted(r[0] for r in unknown)}")
+    return wanted
+
+
+def select_scope(spark, root, codes=None, endpoints=("teams", "matches", "standings"), season=None):
+    wanted = _requested(spark, root, codes)
     landed = _landed(spark, root)
     season_match = F.col("season_year").isNull() if season is None else (F.col("season_year") == season)
     scoped = landed.where(F.col("endpoint").isin(*endpoints) & season_match)
@@ -451,6 +459,60 @@ def record_run(spark, root):
         "failures")
 
 
+def load_runs_after_nightly(spark, root):
+    """The whole run log after the nightly load, earlier entries included."""
+    w = P.loaded(spark, root)
+    _ = w.results
+    return w.store.table("load_runs")
+
+
+def load_report(spark, root):
+    """What each landed response brought to the nightly load, or why it failed."""
+    w = P.loaded(spark, root)
+    _ = w.results
+    return w.store.table("reports")
+
+
+def raw_layer_after_nightly(spark, root):
+    """Every stored team, match and league-table line after the nightly load."""
+    w = P.loaded(spark, root)
+    _ = w.results
+    columns = ["match_id", "team_id", "competition_code", "season_id", "matchday", "standing_type", "stage", "group_name",
+               "payload", "_source_file", "_loaded_at"]
+    tables = [w.store.table(n).withColumn("table_name", F.lit(n)) for n in RAW_TABLES]
+    return tables[0].unionByName(tables[1], allowMissingColumns=True).unionByName(tables[2], allowMissingColumns=True).select("table_name", *columns)
+
+
+def match_history(spark, root):
+    """Every version of each match that was ever stored, with the time it held."""
+    w = P.loaded(spark, root)
+    _ = w.results
+    return H.match_history(w.given("raw_matches"), w.store.table("changes"))
+
+
+def scoped_load(spark, root, codes=None, endpoints=("teams", "matches", "standings"), seasons=None, refresh=False):
+    """Loads the requested competitions, endpoints and seasons, with one logged run per drop folder and season.
+
+    ``seasons`` lists start years, with None for the running season; by default all are loaded.
+    """
+    wanted = _requested(spark, root, codes)
+    w = P.LoadedWarehouse(spark, root)
+    scope = w.responses.where(F.col("endpoint").isin(*endpoints)).join(wanted, "competition_code", "left_semi")
+    if seasons is not None:
+        years = F.col("season_year").isin(*[y for y in seasons if y is not None])
+        scope = scope.where(years | F.col("season_year").isNull() if None in seasons else years)
+    runs = L.scoped_load(w.store, scope.select(*w.responses.columns), w.competitions, refresh)
+    return spark.createDataFrame(
+        [(r.drop_date, r.batch.season, refresh, r.status, r.endpoints_loaded, r.rows_received, r.rows_changed, r.rows_deleted, r.failures) for r in runs],
+        "drop_date date, season int, refresh boolean, status string, endpoints_loaded int, rows_received int, rows_changed int, rows_deleted int, failures string")
+
+
+def nightly_run(spark, root):
+    """Every night over a lasting store that begins as the given tables: load, build, check, and save only what passed."""
+    w = P.LoadedWarehouse(spark, root)
+    return N.run_nights(w.store, w.responses, w.competitions)
+
+
 def bootstrap_load(spark, root):
     w = P.loaded(spark, root, bootstrap=True)
     _ = w.results
@@ -521,7 +583,7 @@ def export_marts(spark, root, out: str | None = None):
 def build_marts(spark, root, out: str | None = None):
     """Builds, checks and publishes the marts; the freshness grade is advisory."""
     out = out or session.scratch_path(spark, "published-marts")
-    return PB.build_marts(spark, _model(spark, root), out)
+    return PB.build_marts(spark, _model(spark, root), out, source_freshness(spark, root))
 
 
 def rerun_load_after_stop(spark, root, stop_drop=None, tables_written: int = 2):

@@ -52,15 +52,15 @@ def canonical_payloads(raw_matches: DataFrame, raw_teams: DataFrame) -> DataFram
     return m.unionByName(t)
 
 
-def latest_incoming(rows: DataFrame, entity: str) -> DataFrame:
+def latest_incoming(rows: DataFrame, entity: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """One incoming row per key (keys with a NULL part are dropped): the last
-    by path, then position.
+    by path, then position.  ``extra`` columns of that row are kept too.
 
     ``max_by`` is a partial aggregate, so repeated keys are combined before
     the shuffle.
     """
     key = KEYS[entity]
-    cols = STORED_COLUMNS[entity]
+    cols = [*STORED_COLUMNS[entity], *extra]
     keyed = rows
     for k in key:
         keyed = keyed.where(F.col(k).isNotNull())

@@ -20,12 +20,12 @@ def _parsed(raw: DataFrame, keep: list[str]) -> DataFrame:
     return raw.select(*keep, J.parse("payload").alias(_V))
 
 
-def stg_matches(raw_matches: DataFrame) -> DataFrame:
-    """One typed row per stored match, with UTC kickoff date and repaired status."""
+def stg_matches(raw_matches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per stored match, with UTC kickoff date and repaired status; ``keep`` names further columns."""
     v = F.col(_V)
-    base = _parsed(raw_matches, ["match_id", "competition_code", "_source_file", "_loaded_at"])
+    base = _parsed(raw_matches, ["match_id", "competition_code", "_source_file", "_loaded_at", *keep])
     out = base.select(
-        "match_id", "competition_code",
+        *keep, "match_id", "competition_code",
         J.get(v, "$.season.id", "bigint").alias("season_id"),
         J.get(v, "$.season.startDate", "date").alias("season_start_date"),
         J.get(v, "$.season.endDate", "date").alias("season_end_date"),

@@ -7,22 +7,23 @@ failed row listing every failure.  Otherwise the teams, matches and
 standings upserts and the stale-match deletes are applied together, by
 rewriting only the competition partitions they touch.
 
-Change sets and counts are materialised (checkpointed) before any write,
-so they are never recomputed against the state they replace.  Batches run
-in drop-date order, each on the state the previous accepted batch left.
+Changes are written to a log before they are merged, so they are never
+recomputed against the state they replace, and each keeps the response it came
+from.  Tables, run log and logs of a batch are committed in one step.  Batches
+run in drop-date order, each on the state the previous accepted batch left.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturelake import schemas
 from fixturelake.operators import ingest, merge
-from fixturelake.plans.store import RAW_TABLES, RUN_ID_PREFIX, RawStore, with_season_column
+from fixturelake.plans.store import RAW_TABLES, RUN_ID_PREFIX, RawStore, State
 
 ENTITY_OF_TABLE = {"raw_teams": "team", "raw_matches": "match", "raw_standings": "standing"}
 FAILURE_COLUMNS = ["path", "competition_code", "endpoint", "problem"]
@@ -87,24 +88,46 @@ def failure_text(failures: list) -> str | None:
     return "\n".join(sorted(f"{r['competition_code']}/{r['endpoint']}: {r['problem']}" for r in failures))
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The responses that one run loads: a drop folder, or one season of it.
+
+    ``season`` is a year, or None for the running season; without
+    ``by_season`` all seasons of the folder belong to the batch.
+    """
+
+    drop_date: dt.date
+    by_season: bool = False
+    season: int | None = None
+    refresh: bool = False
+
+    def select(self, df: DataFrame) -> DataFrame:
+        df = df.where(F.col("drop_date") == F.lit(self.drop_date))
+        return df.where(F.col("season_year").eqNullSafe(F.lit(self.season).cast("int"))) if self.by_season else df
+
+    @property
+    def run_id(self) -> str:
+        return f"{RUN_ID_PREFIX}{self.drop_date.isoformat()}" + (f"-{self.season or 'running'}" if self.by_season else "")
+
+
 @dataclass
 class BatchResult:
-    drop_date: dt.date
+    batch: Batch
+    run_id: str
     status: str
     endpoints_loaded: int = 0
     rows_received: int = 0
     rows_changed: int = 0
     rows_deleted: int = 0
     failures: str | None = None
-    deleted: DataFrame | None = field(default=None, repr=False)
 
     @property
-    def run_id(self) -> str:
-        return f"{RUN_ID_PREFIX}{self.drop_date.isoformat()}"
+    def drop_date(self) -> dt.date:
+        return self.batch.drop_date
 
     def run_row(self) -> tuple:
         started = batch_loaded_at(self.drop_date)
-        return (self.run_id, started, started, self.status, None, False, self.endpoints_loaded,
+        return (self.run_id, started, started, self.status, self.batch.season, self.batch.refresh, self.endpoints_loaded,
                 self.rows_received, self.rows_changed, self.rows_deleted, self.failures)
 
 
@@ -117,7 +140,7 @@ class PreparedLanding:
 
     Validation does not depend on stored state, so every body is parsed,
     checked and exploded in one pass and checkpointed; each batch then
-    filters its drop date.  Only the delete guard depends on state and is
+    filters its responses.  Only the delete guard depends on state and is
     evaluated per batch.
     """
 
@@ -127,101 +150,116 @@ class PreparedLanding:
         checked = ingest.parsed(checked).checkpoint(eager=True)
         self.checked = checked.drop("_v", "body")
         ok = checked.where(F.col("problem").isNull())
+        of = ok.select("path", "drop_date", "season_year")
         st = F.col("_stamp")
+        lines = ingest.standings_lines(ok, st).join(of, "path").checkpoint(eager=True)
         self.rows = {
-            "raw_teams": ingest.explode_teams(ok, st).join(ok.select("path", "drop_date"), "path"),
-            "raw_matches": ingest.explode_matches(ok, st).join(ok.select("path", "drop_date"), "path"),
-            "raw_standings": ingest.explode_standings(ok, st).join(ok.select("path", "drop_date"), "path"),
+            "raw_teams": ingest.explode_teams(ok, st).join(of, "path").checkpoint(eager=True),
+            "raw_matches": ingest.explode_matches(ok, st).join(of, "path").checkpoint(eager=True),
+            "raw_standings": lines.where("_keep").drop("_keep"),
         }
-        self.rows = {k: v.checkpoint(eager=True) for k, v in self.rows.items()}
+        self.skipped = lines.where("not _keep")
 
     def drops(self) -> list[dt.date]:
         return drop_dates(self.checked)
 
-    def batch(self, drop_date: dt.date):
-        d = F.col("drop_date") == F.lit(drop_date)
-        return self.checked.where(d), {k: v.where(d) for k, v in self.rows.items()}
-
-
-CHANGE_SET_SCHEMA = ("_table string, change string, match_id bigint, team_id bigint, competition_code string, "
-                     "season_id bigint, matchday int, standing_type string, stage string, group_name string, "
-                     "payload string, _source_file string, _loaded_at timestamp_ntz")
+    def batches_by_season(self, refresh: bool = False) -> list[Batch]:
+        """One batch per drop date and season year, the running season last."""
+        found = self.checked.select("drop_date", "season_year").where("drop_date is not null").distinct().collect()
+        return [Batch(d, True, y, refresh) for d, y in sorted(found, key=lambda r: (r[0], r[1] is None, r[1] or 0))]
 
 
-def change_set(stored: dict[str, DataFrame], exploded: dict[str, DataFrame], stale: DataFrame) -> DataFrame:
+def change_set(stored: dict[str, DataFrame], exploded: dict[str, DataFrame], stale: DataFrame, drop_date: dt.date) -> DataFrame:
     """Changed rows of the three raw tables and the matches to delete, in one
-    frame tagged by ``_table`` (``deleted`` for deletes), so one checkpoint
-    freezes all of a batch's changes."""
-    cols = [c.split()[0] for c in CHANGE_SET_SCHEMA.split(", ")]
+    frame, so that one write freezes all of a batch's changes.  A match that is
+    stale for several responses is deleted by the last of them."""
     frames = []
     for name in RAW_TABLES:
         entity = ENTITY_OF_TABLE[name]
-        incoming = merge.latest_incoming(exploded[name], entity)
-        ch = merge.changed_rows(stored[name], incoming, entity).withColumn("_table", F.lit(name))
-        frames.append(ch)
+        key = merge.KEYS[entity]
+        extra = ("path", "season_id") if name == "raw_matches" else ("path",)
+        changed = merge.changed_rows(stored[name], merge.latest_incoming(exploded[name], entity, extra), entity)
+        season = {"raw_matches": F.col("_season_id"), "raw_standings": F.col("season_id")}.get(name, F.lit(None).cast("bigint"))
+        before = stored[name].select(*key, F.struct(F.col("competition_code").alias("code"), season.alias("season")).alias("_before")).dropDuplicates(key)
+        frames.append(changed.join(before, key, "left").withColumn("table_name", F.lit(name))
+                      .withColumn("old_competition_code", F.col("_before.code")).withColumn("old_season_id", F.col("_before.season")))
     incoming_ids = exploded["raw_matches"].where(F.col("match_id").isNotNull()).select("match_id").distinct()
-    deleted = (stale.select("match_id", "competition_code", "season_id").distinct()
-               .join(incoming_ids, "match_id", "left_anti")
-               .withColumn("_table", F.lit("deleted")).withColumn("change", F.lit("deleted")))
-    frames.append(deleted)
+    frames.append(stale.join(incoming_ids, "match_id", "left_anti").groupBy("match_id", "competition_code", "season_id").agg(F.max("path").alias("path"))
+                  .select("*", F.lit("raw_matches").alias("table_name"), F.lit("deleted").alias("change"),
+                          F.col("competition_code").alias("old_competition_code"), F.col("season_id").alias("old_season_id")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
-    return out.select(*[F.col(c) for c in cols])
-
-
-def apply_batch(spark: SparkSession, store: RawStore, prepared: PreparedLanding, drop_date: dt.date,
-                limit: int = merge.DELETE_LIMIT, stop_after: int | None = None) -> BatchResult:
-    """Gates and applies one batch to ``store``; returns its run-log figures.
-
+    return out.withColumn("drop_date", F.lit(drop_date)).select(*schemas.struct(schemas.CHANGES).fieldNames())
+
+
+def response_report(checked: DataFrame, problems: DataFrame, prepared: PreparedLanding, changes: DataFrame | None) -> DataFrame:
+    """One row per response of a batch: what it brought, or why it failed; ``changes`` is None for a failed batch."""
+    base = checked.select("path", "drop_date", "competition_code", "endpoint").dropDuplicates(["path"])
+    base = base.join(problems.groupBy("path").agg(F.min("problem").alias("problem")), "path", "left")
+    counts = {c: F.lit(0) for c in ("received", "skipped", "changed", "deleted")}
+    if changes is not None:
+        paths = base.select("path")
+        received = prepared.rows["raw_teams"].select("path").unionAll(prepared.rows["raw_matches"].select("path")).unionAll(prepared.rows["raw_standings"].select("path"))
+        tagged = (received.select("path", F.lit("received").alias("what")).unionAll(prepared.skipped.select("path", F.lit("skipped")))
+                  .join(paths, "path", "left_semi")
+                  .unionAll(changes.select("path", F.when(F.col("change") == "deleted", "deleted").otherwise("changed"))))
+        base = base.join(tagged.groupBy("path").agg(*[F.count_if(F.col("what") == c).alias(c) for c in counts]), "path", "left")
+        counts = {c: F.coalesce(c, F.lit(0)) for c in counts}
+    status = F.lit("failed" if changes is None else "success").alias("status")
+    return base.select("path", "drop_date", "competition_code", "endpoint", status, "problem", *[v.cast("int").alias(c) for c, v in counts.items()])
+
+
+def apply_batch(store: RawStore, state: State, prepared: PreparedLanding, batch: Batch,
+                limit: int = merge.DELETE_LIMIT, stop_after: int | None = None) -> tuple[State, BatchResult]:
+    """The state after one batch, not yet committed, and the batch's run-log figures.
+
+    A failed batch changes no raw table; its run-log row and report are kept.
     ``stop_after`` (tests only) stops after that many raw tables are written.
     """
-    checked, exploded = prepared.batch(drop_date)
-    stored = {name: store.table(name, physical=True) for name in RAW_TABLES}
-    stale = merge.stale_matches(stored["raw_matches"], exploded["raw_matches"])
-    refused = (stale.groupBy("path", "competition_code").agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") > limit)
-               .select("path", "competition_code", F.lit("matches").alias("endpoint"),
-                       F.lit("too_many_deletes").alias("problem")))
-    fails = checked.where(F.col("problem").isNotNull()).select(*FAILURE_COLUMNS).unionByName(refused)
-    failures = [r.asDict() for r in fails.collect()]
+    spark = store.spark
+    checked, exploded = batch.select(prepared.checked), {k: batch.select(v) for k, v in prepared.rows.items()}
+    stored = {name: store.table(name, physical=True, state=state) for name in RAW_TABLES}
+    stale = merge.stale_matches(stored["raw_matches"], exploded["raw_matches"]).checkpoint(eager=True)
+    guard = merge.guard_deletes(checked.where("endpoint = 'matches' and problem is null"), stale, limit)
+    refused = guard.where("refused").select("path", "competition_code", F.lit("matches").alias("endpoint"), F.lit("too_many_deletes").alias("problem"))
+    problems = checked.where(F.col("problem").isNotNull()).select(*FAILURE_COLUMNS).unionByName(refused)
+    failures = problems.collect()
+    repeats = store.table("load_runs", state=state).where(F.col("run_id").startswith(batch.run_id)).count()
+    run_id = batch.run_id + (f"-again{repeats}" if repeats else "")
+    drop = batch.drop_date.isoformat()
+    state = replace(state, applied=sorted({*state.applied, drop}))
+
     if failures:
-        return BatchResult(drop_date, "failed", failures=failure_text(failures))
-
-    changes = change_set(stored, exploded, stale).checkpoint(eager=True)
-    figures = (checked.agg(F.count_distinct("path").alias("n")).select(F.lit("endpoints").alias("k"), "n")
-               .unionAll(exploded["raw_teams"].agg(F.count(F.lit(1))).select(F.lit("received"), "*"))
-               .unionAll(exploded["raw_matches"].agg(F.count(F.lit(1))).select(F.lit("received"), "*"))
-               .unionAll(exploded["raw_standings"].agg(F.count(F.lit(1))).select(F.lit("received"), "*"))
-               .unionAll(changes.groupBy("_table").agg(F.count(F.lit(1)))))
-    counts: dict[str, int] = {}
-    for k, n in figures.collect():
-        counts[k] = counts.get(k, 0) + n
-    n_deleted = counts.get("deleted", 0)
-    n_changed = sum(counts.get(n, 0) for n in RAW_TABLES)
-    deleted = changes.where(F.col("_table") == "deleted").select("match_id", "competition_code", "season_id")
-
-    written = 0
-    for name in RAW_TABLES:
-        entity = ENTITY_OF_TABLE[name]
-        key = merge.KEYS[entity]
-        ch = changes.where(F.col("_table") == name).select(*merge.STORED_COLUMNS[entity])
-        dels = deleted.select("match_id") if name == "raw_matches" else None
-        if name == "raw_matches":
-            ch = with_season_column(ch)
-        if counts.get(name, 0) or (dels is not None and n_deleted):
-            codes = ch.select("competition_code").unionByName(
-                stored[name].join(ch.select(*key), key, "left_semi").select("competition_code"))
-            if dels is not None:
-                codes = codes.unionByName(deleted.select("competition_code"))
-            codes = codes.distinct()
-            part = stored[name].join(codes, "competition_code", "left_semi")
-            store.replace_partitions(name, merge.upsert(part, ch, entity, dels), codes)
-        written += 1
-        if stop_after is not None and written >= stop_after:
-            raise StopLoad(f"stopped after {written} tables of {drop_date}")
-    return BatchResult(drop_date, "success", counts.get("endpoints", 0), counts.get("received", 0), n_changed,
-                       n_deleted, None, deleted)
+        result = BatchResult(batch, run_id, "failed", failures=failure_text(failures))
+        problems = spark.createDataFrame(failures, "path string, competition_code string, endpoint string, problem string")
+        state = store.append(state, "reports", response_report(checked, problems, prepared, None))
+    else:
+        state = store.append(state, "changes", change_set(stored, exploded, stale, batch.drop_date))
+        changes = store.log("changes", state.logs["changes"][-1:])
+        state = store.append(state, "reports", response_report(checked, problems, prepared, changes))
+        counts = {r.endpoint: r for r in store.log("reports", state.logs["reports"][-1:]).groupBy("endpoint").agg(
+            F.count("*").alias("responses"), *[F.sum(c).alias(c) for c in ("received", "changed", "deleted")]).collect()}
+        for written, name in enumerate(RAW_TABLES):
+            if stop_after is not None and written >= stop_after:
+                raise StopLoad(f"stopped after {written} tables of {drop}")
+            of = counts.get(name.removeprefix("raw_"))
+            if of and of.changed + of.deleted:
+                state = _merge_changes(store, state, name, stored[name], changes.where(F.col("table_name") == name))
+        total = {c: sum(r[c] for r in counts.values()) for c in ("responses", "received", "changed", "deleted")}
+        result = BatchResult(batch, run_id, "success", *total.values())
+    return store.append(state, "load_runs", spark.createDataFrame([result.run_row()], schemas.struct(schemas.LOAD_RUNS))), result
+
+
+def _merge_changes(store: RawStore, state: State, name: str, stored: DataFrame, changes: DataFrame) -> State:
+    """The state with one table's changes merged into the competitions that they touch."""
+    entity = ENTITY_OF_TABLE[name]
+    new = changes.where("change <> 'deleted'").withColumn("_season_id", F.col("season_id"))
+    new = new.select(*merge.STORED_COLUMNS[entity], *(["_season_id"] if name == "raw_matches" else []))
+    deleted = changes.where("change = 'deleted'") if name == "raw_matches" else None
+    codes = changes.select("competition_code").union(changes.where("change <> 'new'").select("old_competition_code")).distinct()
+    part = stored.join(codes, "competition_code", "left_semi")
+    return store.put(state, name, merge.upsert(part, new, entity, deleted), codes)
 
 
 NIGHTLY_SCHEMA = ("drop_date date, run_id string, started_at timestamp_ntz, status string, "
@@ -236,11 +274,11 @@ def drop_dates(responses: DataFrame) -> list[dt.date]:
 
 def nightly_load(spark: SparkSession, store: RawStore, responses: DataFrame, competitions: DataFrame,
                  limit: int = merge.DELETE_LIMIT, resume: bool = True, stop_at=None) -> list[BatchResult]:
-    """Applies every landed batch in drop-date order and logs one run row each.
+    """Applies every landed batch in drop-date order; each is committed with its run-log row.
 
     ``responses`` has the ``read_responses`` columns.  With ``resume``,
-    batches already in the run log are skipped, so a restarted load goes on
-    from the batch it was stopped in.  ``stop_at`` = (drop_date, n_tables)
+    batches that the stored state has seen are skipped, so a restarted load goes
+    on from the batch it was stopped in.  ``stop_at`` = (drop_date, n_tables)
     cuts a load off mid-batch (used to test restarts).
     """
     done = store.loaded_drops() if resume else set()
@@ -251,9 +289,23 @@ def nightly_load(spark: SparkSession, store: RawStore, responses: DataFrame, com
     results = []
     for d in prepared.drops():
         stop = stop_at[1] if stop_at is not None and stop_at[0] == d else None
-        res = apply_batch(spark, store, prepared, d, limit, stop)
-        store.append_runs(spark.createDataFrame([res.run_row()], schemas.struct(schemas.LOAD_RUNS)))
-        results.append(res)
+        state, result = apply_batch(store, store.state(), prepared, Batch(d), limit, stop)
+        store.commit(state)
+        results.append(result)
+    return results
+
+
+def scoped_load(store: RawStore, responses: DataFrame, competitions: DataFrame, refresh: bool = False,
+                limit: int = merge.DELETE_LIMIT) -> list[BatchResult]:
+    """Applies each season of each drop folder as a run of its own, so a bad response fails only its season.
+
+    ``responses`` are those in scope.  Past seasons go first, the running season last.
+    """
+    prepared, results = PreparedLanding(responses, competitions), []
+    for batch in prepared.batches_by_season(refresh):
+        state, result = apply_batch(store, store.state(), prepared, batch, limit)
+        store.commit(state)
+        results.append(result)
     return results
 
 

@@ -61,13 +61,8 @@ class LoadedWarehouse:
 
     def deleted_seasons(self) -> DataFrame:
         """(competition_code, season_id) of stored matches the load deleted."""
-        frames = [r.deleted.select("competition_code", "season_id") for r in self.results if r.deleted is not None]
-        if not frames:
-            return self.spark.createDataFrame([], "competition_code string, season_id bigint")
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.distinct()
+        _ = self.results
+        return self.store.table("changes").where("change = 'deleted'").select("competition_code", "season_id").distinct()
 
     def runs(self) -> DataFrame:
         return load.results_frame(self.spark, self.results)

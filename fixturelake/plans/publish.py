@@ -10,6 +10,8 @@ was.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from fixturelake import schemas, session
 from fixturelake.model import Model
 from fixturelake.operators import quality as Q
 
+log = logging.getLogger(__name__)
+
 CHECK_NAMES = ["check_not_null", "check_unique", "check_unique_combination", "check_accepted_values",
                "check_relationships", "check_contract", "check_scores_never_negative",
                "check_results_have_scores", "check_winner_matches_score", "check_season_attributes",
@@ -74,22 +78,29 @@ def run_checks(spark: SparkSession, model: Model, marts: dict[str, DataFrame]) -
     }
 
 
-def build_marts(spark: SparkSession, model: Model, out: str) -> DataFrame:
-    """Builds, checks and (only if every check passes) publishes the marts.
-
-    Returns one row per check: check_name, violations, passed, published.
-    All violation counts come from one Spark job.
-    """
-    marts = staged_marts(spark, model)
+def violations(spark: SparkSession, model: Model, marts: dict[str, DataFrame]) -> dict[str, int]:
+    """The number of violations that each check finds in the staged marts, all from one Spark job."""
     checks = run_checks(spark, model, marts)
     counts = None
     for name in CHECK_NAMES:
         c = checks[name].agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"),
                                                                            "violations")
         counts = c if counts is None else counts.unionByName(c)
-    rows = counts.collect()
-    published = all(r["violations"] == 0 for r in rows)
+    return dict(map(tuple, counts.collect()))
+
+
+def build_marts(spark: SparkSession, model: Model, out: str, age: DataFrame | None = None) -> DataFrame:
+    """Builds, checks and (only if every check passes) publishes the marts.
+
+    Returns one row per check: check_name, violations, passed, published.
+    ``age``, the ``source_freshness`` of the run log, is logged and never blocks.
+    """
+    if age is not None:
+        log.info("source freshness: %s", age.first().asDict())
+    marts = staged_marts(spark, model)
+    found = violations(spark, model, marts)
+    published = not any(found.values())
     if published:
         export_marts(spark, marts, out).collect()
-    result = [(r["check_name"], r["violations"], r["violations"] == 0, published) for r in rows]
+    result = [(name, found[name], found[name] == 0, published) for name in CHECK_NAMES]
     return spark.createDataFrame(result, "check_name string, violations bigint, passed boolean, published boolean")
