@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from fixturelake.session import scratch_path
 
 BLOCK_BYTES = 1 << 21
 SEED = 0x9E3779B97F4A7C15
+# Where each staged table lies.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -24,7 +27,16 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    _folders[staged] = path
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Delete the folders of staged tables that nothing will read again."""
+    for df in staged:
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(df))
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def row_key(*columns: str) -> list[Column]:

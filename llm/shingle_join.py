@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from fixturelake.sources.tables import read_table
 
-from llm.common import SpanHasher, components, mix, stage, text_blocks
+from llm.common import BLOCK_BYTES, SpanHasher, components, discard, mix, stage, text_blocks
 
 BAND = 1.25
 CUTS = 12
@@ -44,7 +44,7 @@ CUTS = 12
 BLOCK_SHINGLES = 1 << 16
 SKETCH_BLOCK_SHINGLES = 1 << 20
 # Shingles of all documents for each range of entry hashes, which one task holds.
-RANGE_SHINGLES = 1 << 20
+RANGE_SHINGLES = 1 << 19
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -182,7 +182,7 @@ def _packed_entries(width: int, num: int, den: int, ranges: int):
 
     def run(batches):
         for batch in batches:
-            for _, data, offsets in text_blocks(batch.column("text")):
+            for _, data, offsets in text_blocks(batch.column("text"), 2 * BLOCK_BYTES):
                 sets = {set_hashes(s)[0]: s for s in shingle_sets(data, offsets, width) if len(s)}
                 entries = [index_entries(s, num, den) for s in sets.values()]
                 entry = np.concatenate([np.zeros(0, np.uint64), *entries])
@@ -422,9 +422,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, num: int = 4, den: int = 5)
     # then documents that share an entry but are not yet connected: by sketches, and what these leave by whole sets
     clusters = _compare(members, joined, sketches, SKETCH_BLOCK_SHINGLES, _close_blocks(num, den), "entry long, n long, id long")
     clusters = stage(clusters, "shingle-clusters")
-    more = _compare(clusters, joined, whole_sets(clusters.select("id")), BLOCK_SHINGLES, _join_blocks(num, den), "a long, b long")
+    rest = whole_sets(clusters.select("id"))
+    more = _compare(clusters, joined, rest, BLOCK_SHINGLES, _join_blocks(num, den), "a long, b long")
     more = stage(more, "shingle-more")
     final = components(links.union(more))
+    discard(members, sketches, close, sets, links, clusters, rest, more)
 
     by_class = classes.join(final.select(F.col("node").alias("rep"), "component"), "rep", "left")
     by_class = by_class.select("n", "h1", "h2", F.coalesce("component", "rep").alias("component"))

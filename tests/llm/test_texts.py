@@ -7,9 +7,11 @@ import random
 import zipfile
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from llm import bpe, language, mixing, quality, toxicity, web_archive
+from llm.common import held_out
 
 WORDS = {"aa": ["the", "with", "other", "thing"], "bb": ["und", "nicht", "schon", "über"]}
 
@@ -97,3 +99,29 @@ def test_zip_directory_with_64_bit_fields(monkeypatch):
     members = web_archive.zip_members(file, len(file.getvalue()))
     member = members["b/c"]
     assert file.getvalue()[member.start:member.start + member.size] == b"some bytes of text" and len(members) == 2
+
+
+def test_held_back_labels_change_no_score(spark):
+    docs = sample(spark, 300)
+    flipped = docs.select("doc_id", *[F.when(held_out(), 1).otherwise(F.col(c)).alias(c) for c in ("quality", "toxic")])
+    assert flipped.exceptAll(docs.select("doc_id", "quality", "toxic")).count() > 0
+    for operator in (quality, toxicity):
+        a, b = ({r["row"].doc_id: r.score for r in operator.score(docs, operator.learn(docs, labels)).collect()} for labels in (docs, flipped))
+        assert a == b
+
+
+def test_a_text_is_scored_alone(spark):
+    trees = language.learn(sample(spark))
+    texts = ["x", " the thing", "x.", " the thing", "", " the thing"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    bits = trees.code_lengths(data, np.cumsum([0, *map(len, texts)]))
+    assert (bits[1] == bits[3]).all() and (bits[1] == bits[5]).all()
+
+
+def test_scripts_without_spaces_have_many_words(spark):
+    # made-up strings of ideographs against spaced words, equally many of both
+    rng = random.Random(3)
+    rows = [(i, "".join(rng.choices("天地人山水火木金土日", k=30)) if i % 2 else " ".join(rng.choices(WORDS["aa"], k=30)), "zh" if i % 2 else "aa") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    mixed = mixing.mix(docs, mixing.known_languages(docs), {"aa": 1.0, "zh": 1.0}).collect()
+    assert all(r.domain == r["row"].lang and r.copies == 1 for r in mixed)
