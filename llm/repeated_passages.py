@@ -231,6 +231,8 @@ def repeated_spans(docs: DataFrame, width: int = 400, crowd: int = 256) -> DataF
     ranges = ranges.union(windows.join(counted, ["anchor", "h"]).groupBy("anchor", "content").agg(F.min("at").alias("low"), F.max("at").alias("high"))).union(alike_hulls)
     whole = texts.where("copied").select("anchor", "content", F.lit(0).cast("long").alias("low"), (F.col("windows") - 1).alias("high"))
     ranges = ranges.union(whole).groupBy("anchor", "content").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    # written first too: a passage that many texts share is split over tasks in the join
+    ranges = stage(ranges, "stretch-ranges")
     partly = found.where("not same").join(ranges, ["anchor", "content"]).select("k1", "k2", (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + width).alias("end"))
     return alike.union(partly)
 
