@@ -69,7 +69,7 @@ def explode_teams(valid: DataFrame, loaded_at) -> DataFrame:
     rows = p.select("path", "competition_code", stamp(loaded_at).alias("_loaded_at"),
                     F.posexplode(J.get_array(F.col("_v"), "$.teams")).alias("position", "e"))
     return rows.select("path", F.col("position").cast("int"),
-                       J.get(F.col("e"), "$.id", "bigint").alias("team_id"), "competition_code",
+                       J.whole_number(F.col("e"), "$.id", "bigint").alias("team_id"), "competition_code",
                        J.canonical(F.col("e")).alias("payload"),
                        file_name(F.col("path")).alias("_source_file"),
                        "_loaded_at")
@@ -81,8 +81,8 @@ def explode_matches(valid: DataFrame, loaded_at) -> DataFrame:
     rows = p.select("path", "competition_code", stamp(loaded_at).alias("_loaded_at"),
                     F.posexplode(J.get_array(F.col("_v"), "$.matches")).alias("position", "e"))
     e = F.col("e")
-    return rows.select("path", F.col("position").cast("int"), J.get(e, "$.id", "bigint").alias("match_id"),
-                       "competition_code", J.get(e, "$.season.id", "bigint").alias("season_id"),
+    return rows.select("path", F.col("position").cast("int"), J.whole_number(e, "$.id", "bigint").alias("match_id"),
+                       "competition_code", J.whole_number(e, "$.season.id", "bigint").alias("season_id"),
                        J.canonical(e).alias("payload"), file_name(F.col("path")).alias("_source_file"),
                        "_loaded_at")
 
@@ -97,15 +97,15 @@ def standings_lines(valid: DataFrame, loaded_at) -> DataFrame:
     p = parsed(valid.where(F.col("endpoint") == "standings"))
     v = F.col("_v")
     entries = p.select("path", "competition_code", stamp(loaded_at).alias("_loaded_at"),
-                       J.get(v, "$.season.id", "bigint").alias("season_id"),
-                       F.coalesce(J.get(v, "$.season.currentMatchday", "int"), F.lit(0)).alias("matchday"),
+                       J.whole_number(v, "$.season.id", "bigint").alias("season_id"),
+                       F.coalesce(J.whole_number(v, "$.season.currentMatchday", "int"), F.lit(0)).alias("matchday"),
                        F.posexplode(J.get_array(v, "$.standings")).alias("entry", "st"))
     st = F.col("st")
     lines = entries.select("*", F.posexplode(J.get_array(st, "$.table")).alias("line", "ln"))
     ln = F.col("ln")
     out = lines.select(
         "path", F.col("entry").cast("int"), F.col("line").cast("int"), "competition_code", "season_id",
-        J.get(ln, "$.team.id", "bigint").alias("team_id"), "matchday",
+        J.whole_number(ln, "$.team.id", "bigint").alias("team_id"), "matchday",
         J.get(st, "$.type", "string").alias("standing_type"),
         J.get(st, "$.stage", "string").alias("stage"),
         J.get(st, "$.group", "string").alias("group_name"),

@@ -36,7 +36,7 @@ STORED_COLUMNS = {
 
 def canonical_payload(payload: F.Column, entity: str) -> F.Column:
     """Canonical JSON text of a payload without its volatile fields."""
-    v = J.parse(payload)
+    v = J.parse_exact(payload)
     top, nested = VOLATILE_TOP[entity], VOLATILE_NESTED[entity]
     if top or nested:
         v = J.without_volatile(v, top, nested)
