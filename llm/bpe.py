@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from fixturelake.sources.tables import read_table
 
-from llm.common import text_blocks
+from llm.common import in_small_batches, text_blocks
 
 MODEL_FILE = "byte_bpe_50k.json"
 TABLE_WORDS = 300_000
@@ -124,7 +124,7 @@ def model_text(folder: str | None = None, name: str = MODEL_FILE) -> str:
 
 
 def _packed(df: DataFrame, column: str) -> tuple[DataFrame, str]:
-    rows = df.select(F.struct("*").alias("row"), F.col(column))
+    rows = in_small_batches(df).select(F.struct("*").alias("row"), F.col(column))
     return rows, rows.schema["row"].dataType.simpleString()
 
 

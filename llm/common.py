@@ -13,11 +13,21 @@ from pyspark.sql import functions as F
 from fixturelake.session import scratch_path
 
 BLOCK_BYTES = 1 << 21
+BATCH_BYTES = 1 << 22
 SEED = 0x9E3779B97F4A7C15
 # Where each staged table lies.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, in a session that hands Python workers a few megabytes of rows at a time.
+
+    By default a batch may hold 64 MB, which each task keeps on both sides of the transfer.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fixturelake.sources.tables import read_table
 
-from llm.common import held_out, text_blocks, training_sample
+from llm.common import held_out, in_small_batches, text_blocks, training_sample
 
 UNKNOWN = "und"
 # Letters fold to lower case, bytes of other scripts stay, and all else is the gap between words.
@@ -151,7 +151,7 @@ def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
     lengths go to the language first in order.
     """
     text = F.col("text").cast("string")
-    rows = docs.select(F.struct("*").alias("row"), text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+    rows = in_small_batches(docs).select(F.struct("*").alias("row"), text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
     kind = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(_predict(trees), f"row {kind}, lang_pred string, score double")
 

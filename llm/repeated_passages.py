@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from fixturelake.sources.tables import read_table
 
-from llm.common import BLOCK_BYTES, SpanHasher, mix, row_key, stage, text_blocks
+from llm.common import BLOCK_BYTES, SpanHasher, in_small_batches, mix, row_key, stage, text_blocks
 
 GRAM = 16
 PLACE_BITS = 24
@@ -272,6 +272,7 @@ def remove_repeats(docs: DataFrame, width: int = 400, crowd: int = 256) -> DataF
     given twice is two texts.
     """
     keys = row_key("doc_id", "text")
+    docs = in_small_batches(docs)
     texts = docs.where(F.octet_length("text") >= width).select(*keys, F.col("text").cast("string").alias("text"))
     spans = repeated_spans(texts, width, crowd).groupBy("k1", "k2", "start").agg(F.max("end").alias("end"))
     spans = spans.groupBy("k1", "k2").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

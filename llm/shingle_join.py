@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from fixturelake.sources.tables import read_table
 
-from llm.common import BLOCK_BYTES, SpanHasher, components, discard, mix, stage, text_blocks
+from llm.common import BLOCK_BYTES, SpanHasher, components, discard, in_small_batches, mix, stage, text_blocks
 
 BAND = 1.25
 CUTS = 12
@@ -387,7 +387,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, num: int = 4, den: int = 5)
     with nothing.  Repeated rows of one doc_id belong together by definition.
     Rows with a null doc_id come back with a null component and link nothing.
     """
-    source = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    source = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     features = stage(source.mapInArrow(_features(width), "id long, n long, h1 long, h2 long, sketch binary"), "shingle-features")
     known = features.where("id is not null and n > 0")
     classes = stage(known.groupBy("n", "h1", "h2").agg(F.min("id").alias("rep"), F.count("*").alias("copies")), "shingle-classes")
