@@ -15,6 +15,7 @@ from fixturelake import session
 from fixturelake.model import Model
 from fixturelake.operators import history as H
 from fixturelake.operators import ingest as I
+from fixturelake.operators import inventory
 from fixturelake.operators import marts as M
 from fixturelake.operators import merge as MG
 from fixturelake.operators import quality as Q
@@ -490,6 +491,20 @@ def match_history(spark, root):
     return H.match_history(w.given("raw_matches"), w.store.table("changes"))
 
 
+def season_ledger(spark, root):
+    """How each season's stored matches stood before the nightly load and after every batch that changed them."""
+    w = P.loaded(spark, root)
+    _ = w.results
+    return w.store.table("seasons")
+
+
+def payload_fields(spark, root):
+    """Every field in the stored payloads, with its types, how many rows hold it and when it was seen."""
+    session.prepare(spark)
+    found = [inventory.payload_fields(read_table(spark, root, n)).select(F.lit(n).alias("table_name"), "*") for n in RAW_TABLES]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 def scoped_load(spark, root, codes=None, endpoints=("teams", "matches", "standings"), seasons=None, refresh=False):
     """Loads the requested competitions, endpoints and seasons, with one logged run per drop folder and season.
 
@@ -570,6 +585,16 @@ def refresh_standings(spark, root, full: bool = False):
     return table.refresh(tm, w.deleted_seasons(), full=full)
 
 
+def refresh_matches(spark, root):
+    """Stores the match fact over the given tables, loads every landed batch,
+    then rewrites the seasons that the load's ledger names."""
+    w = P.loaded(spark, root)
+    _ = w.results
+    table = R.MatchesTable(spark, session.scratch_path(spark, "fact-matches"))
+    table.write_full(w.before().fact_matches)
+    return table.refresh(w.store.table("raw_matches", physical=True), w.store.table("seasons").where("drop_date is not null"))
+
+
 # ----- publishing and restarts -------------------------------------------------
 
 
@@ -580,6 +605,12 @@ def export_marts(spark, root, out: str | None = None):
     return PB.export_marts(spark, _model(spark, root).marts(), out)
 
 
+def mart_changes(spark, root, out: str | None = None):
+    """Which mart rows the nightly load added, changed or removed; the rows themselves go to ``out`` (a new folder by default)."""
+    w = P.loaded(spark, root)
+    return PB.mart_changes(spark, w.before().marts(), w.after().marts(), out or session.scratch_path(spark, "mart-changes"))
+
+
 def build_marts(spark, root, out: str | None = None):
     """Builds, checks and publishes the marts; the freshness grade is advisory."""
     out = out or session.scratch_path(spark, "published-marts")

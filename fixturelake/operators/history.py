@@ -1,10 +1,12 @@
-"""Versions of stored matches, from the matches first given and the changes that loads made to them."""
+"""Versions of stored matches and the ledger of their seasons, from the matches first given and the changes that loads made."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fixturelake import schemas
+from fixturelake.functions.match import has_result
 from fixturelake.operators import staging
 
 HISTORY_COLUMNS = ["match_id", "version", "valid_from", "valid_to", "ended_by", "competition_code", "season_id",
@@ -30,3 +32,52 @@ def match_history(given: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(after == "deleted", "deleted").when(after.isNotNull(), "changed").alias("ended_by"))
     versions = events.where("change <> 'deleted'").withColumn("version", F.row_number().over(order)).withColumnRenamed("at", "valid_from")
     return staging.stg_matches(versions, keep=("version", "valid_from", "valid_to", "ended_by")).select(*HISTORY_COLUMNS)
+
+
+def season_moves(changes: DataFrame) -> DataFrame:
+    """The seasons in which a batch added, replaced or removed matches, with the number of each.
+
+    A match that moves to another season is removed from the one and added to the other.
+    """
+    change = F.col("change")
+    new, old = ("competition_code", "season_id"), ("old_competition_code", "old_season_id")
+    stays = (change == "changed") & F.col(new[0]).eqNullSafe(F.col(old[0])) & F.col(new[1]).eqNullSafe(F.col(old[1]))
+
+    def entry(season, move, applies):
+        return F.when(applies, F.struct(F.col(season[0]).alias("competition_code"), F.col(season[1]).alias("season_id"), F.lit(move).alias("move")))
+
+    moves = F.array(entry(new, "changed", stays), entry(new, "added", (change != "deleted") & ~stays), entry(old, "removed", (change != "new") & ~stays))
+    return (changes.where("table_name = 'raw_matches'").select(F.inline(F.array_compact(moves)))
+            .groupBy("competition_code", "season_id").agg(*[F.count_if(F.col("move") == m).alias(m) for m in ("added", "changed", "removed")]))
+
+
+def season_totals(matches: DataFrame) -> DataFrame:
+    """Stored matches, league results and newest load stamp of each season; ``matches`` carry ``_season_id``."""
+    typed = staging.stg_matches(matches, keep=("_season_id",))
+    counted = (F.col("stage") == "REGULAR_SEASON") & has_result(F.col("status"))
+    return typed.groupBy("competition_code", F.col("_season_id").alias("season_id")).agg(
+        F.count("*").alias("n_matches"), F.count_if(counted).alias("n_results"), F.max("_loaded_at").alias("newest_loaded_at"))
+
+
+def of_seasons(matches: DataFrame, seasons: DataFrame) -> DataFrame:
+    """The stored matches of the given seasons, found without parsing a payload; a missing season id is a season too."""
+    wanted = seasons.select(F.col("competition_code").alias("_code"), F.col("season_id").alias("_season"))
+    return matches.join(wanted, (F.col("competition_code") == F.col("_code")) & F.col("_season_id").eqNullSafe(F.col("_season")), "left_semi")
+
+
+def first_seasons(matches: DataFrame) -> DataFrame:
+    """Ledger rows of the matches that a store begins with."""
+    none = [F.lit(0).cast("bigint").alias(c) for c in ("added", "changed", "removed")]
+    rows = season_totals(matches).select("*", F.lit(None).cast("date").alias("drop_date"), *none)
+    return rows.select(*schemas.struct(schemas.SEASONS).fieldNames())
+
+
+def seasons_after(changes: DataFrame, matches: DataFrame) -> DataFrame:
+    """Ledger rows of one batch: its changes by season and how those seasons stand in ``matches``, the stored matches after it.
+
+    Only matches of the seasons that the batch touched are parsed.
+    """
+    moves = season_moves(changes)
+    m, t = moves.alias("m"), season_totals(of_seasons(matches, moves)).alias("t")
+    same = [F.col(f"m.{k}").eqNullSafe(F.col(f"t.{k}")) for k in ("competition_code", "season_id")]
+    return m.join(t, same, "left").select("m.*", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_matches", "n_results")], "newest_loaded_at")

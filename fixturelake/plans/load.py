@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturelake import schemas
-from fixturelake.operators import ingest, merge
+from fixturelake.operators import history, ingest, merge
 from fixturelake.plans.store import RAW_TABLES, RUN_ID_PREFIX, RawStore, State
 
 ENTITY_OF_TABLE = {"raw_teams": "team", "raw_matches": "match", "raw_standings": "standing"}
@@ -246,6 +246,9 @@ def apply_batch(store: RawStore, state: State, prepared: PreparedLanding, batch:
             of = counts.get(name.removeprefix("raw_"))
             if of and of.changed + of.deleted:
                 state = _merge_changes(store, state, name, stored[name], changes.where(F.col("table_name") == name))
+        if (of := counts.get("matches")) and of.changed + of.deleted:
+            entries = history.seasons_after(changes, store.table("raw_matches", physical=True, state=state))
+            state = store.append(state, "seasons", entries.withColumn("drop_date", F.lit(batch.drop_date)))
         total = {c: sum(r[c] for r in counts.values()) for c in ("responses", "received", "changed", "deleted")}
         result = BatchResult(batch, run_id, "success", *total.values())
     return store.append(state, "load_runs", spark.createDataFrame([result.run_row()], schemas.struct(schemas.LOAD_RUNS))), result

@@ -104,3 +104,35 @@ def build_marts(spark: SparkSession, model: Model, out: str, age: DataFrame | No
         export_marts(spark, marts, out).collect()
     result = [(name, found[name], found[name] == 0, published) for name in CHECK_NAMES]
     return spark.createDataFrame(result, "check_name string, violations bigint, passed boolean, published boolean")
+
+
+def changed_mart_rows(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that were added to a mart, changed in it or removed from it, whole and with ``change``.
+
+    Rows pair up by the mart's key, nulls equal; a new load stamp alone is no
+    change.  A removed row is given as it was.  Where rows repeat a key, the
+    greatest of them stands for all.
+    """
+    key, columns = schemas.MART_KEYS[name], schemas.struct(schemas.MART_CONTRACTS[name]).fieldNames()
+    compared = [c for c in columns if c != "_loaded_at"]
+    row = F.struct(*compared, *[c for c in columns if c == "_loaded_at"])
+    sides = before.select(*key, row.alias("old"), F.lit(None).alias("new")).unionByName(after.select(*key, F.lit(None).alias("old"), row.alias("new")))
+    pairs = sides.groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    same = F.struct(*[F.col(f"old.{c}") for c in compared]).eqNullSafe(F.struct(*[F.col(f"new.{c}") for c in compared]))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~same, "changed")
+    return (pairs.select(change.alias("change"), F.coalesce("new", "old").alias("row")).where("change is not null")
+            .select("change", *[F.col(f"row.{c}") for c in columns]))
+
+
+def mart_changes(spark: SparkSession, before: dict[str, DataFrame], after: dict[str, DataFrame], out: str) -> DataFrame:
+    """Writes each mart's changed rows to ``<out>/<name>`` and returns the keys of all of them.
+
+    A reader deletes the keys listed for a mart and then adds its rows that were not removed.
+    """
+    feed = None
+    for name in schemas.MART_NAMES:
+        path = f"{out.rstrip('/')}/{name}"
+        changed_mart_rows(name, before[name], after[name]).write.parquet(path)
+        keys = spark.read.parquet(path).select(F.lit(name).alias("mart"), "change", *schemas.MART_KEYS[name])
+        feed = keys if feed is None else feed.unionByName(keys, allowMissingColumns=True)
+    return feed.select("mart", "change", "competition_code", "season_id", "team_id", "match_id", "is_home", "matchday", "date_day")

@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StructType
 
 from fixturelake import schemas
 from fixturelake.functions import json as J
+from fixturelake.operators import history
 
 PARTITION = "competition_code"
 RAW_TABLES = ("raw_teams", "raw_matches", "raw_standings")
@@ -159,14 +160,20 @@ class RawStore:
         rows.select(*schemas.struct({**schemas.LOGS, **schemas.MART_CONTRACTS}[name]).fieldNames()).write.parquet(f"{self.root}/{name}/version={version}")
         return replace(state, logs={**state.logs, name: [*state.logs.get(name, []), version]})
 
-    def seed(self, tables: dict[str, DataFrame], load_runs: DataFrame | None = None) -> "RawStore":
-        """Commits a starting state: the given raw tables (missing ones are empty) and run log."""
+    def seeded(self, tables: dict[str, DataFrame], load_runs: DataFrame | None = None) -> State:
+        """A starting state: the given raw tables (missing ones are empty), their seasons and the run log."""
         state = State()
         for name, df in tables.items():
             state = self.put(state, name, df)
+        if "raw_matches" in tables:
+            state = self.append(state, "seasons", history.first_seasons(self.table("raw_matches", physical=True, state=state)))
         if load_runs is not None:
             state = self.append(state, "load_runs", load_runs)
-        self.commit(state)
+        return state
+
+    def seed(self, tables: dict[str, DataFrame], load_runs: DataFrame | None = None) -> "RawStore":
+        """Commits the starting state of the given tables."""
+        self.commit(self.seeded(tables, load_runs))
         return self
 
     def loaded_drops(self) -> set[str]:
@@ -174,20 +181,24 @@ class RawStore:
         return set(self.state().applied)
 
 
-def partition_folder(spark: SparkSession, value: str | None) -> str:
+def partition_folder(spark: SparkSession, value: str | None, column: str = PARTITION) -> str:
     """The folder in which Spark keeps a partition's rows."""
-    return spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(PARTITION, value)
+    return spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
 
 
-def swap_partitions(rows: DataFrame, touched: DataFrame, path: str) -> None:
+def swap_partitions(rows: DataFrame, touched: DataFrame, path: str, by: tuple[str, ...] = (PARTITION,), present: DataFrame | None = None) -> None:
     """Replace the partitions of a table that ``touched`` lists by ``rows``.
 
     Dynamic overwrite leaves a partition alone when no row falls into it, so
     those that lost all their rows are overwritten with an empty file.
+    ``present`` lists the partitions of ``rows`` where that is cheaper to find.
     """
-    emptied = touched.select(PARTITION).distinct().join(rows.select(PARTITION).distinct(), PARTITION, "left_anti").collect()
-    (rows.hint("rebalance", PARTITION).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
-    nothing = rows.sparkSession.createDataFrame([], rows.schema).drop(PARTITION)
-    for (code,) in emptied:
-        nothing.write.mode("overwrite").parquet(f"{path}/{partition_folder(rows.sparkSession, code)}")
+    spark = rows.sparkSession
+    left = (rows if present is None else present).select(*[F.col(c).alias(f"_{c}") for c in by]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
+    emptied = touched.select(*by).distinct().join(left, same, "left_anti").collect()
+    rows.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    nothing = spark.createDataFrame([], rows.schema).drop(*by)
+    for values in emptied:
+        folders = [partition_folder(spark, None if v is None else str(v), c) for c, v in zip(by, values)]
+        nothing.write.mode("overwrite").parquet("/".join([path, *folders]))

@@ -38,7 +38,10 @@ CHANGES = ddl("drop_date date, table_name string, change string, path string, ma
 # What became of each landed response.
 REPORTS = ddl("path string, drop_date date, competition_code string, endpoint string, status string, "
               "problem string, received int, skipped int, changed int, deleted int")
-LOGS = {"load_runs": LOAD_RUNS, "changes": CHANGES, "reports": REPORTS}
+# How each season's stored matches stood at first and after every batch that changed them.
+SEASONS = ddl("drop_date date, competition_code string, season_id bigint, added bigint, changed bigint, removed bigint, "
+              "n_matches bigint, n_results bigint, newest_loaded_at timestamp_ntz")
+LOGS = {"load_runs": LOAD_RUNS, "changes": CHANGES, "reports": REPORTS, "seasons": SEASONS}
 
 RAW_KEYS = {
     "raw_teams": ["team_id"],
@@ -72,3 +75,12 @@ MART_CONTRACTS: dict[str, str] = {
 }
 
 MART_NAMES = list(MART_CONTRACTS)
+MART_KEYS = {
+    "dim_competitions": ["competition_code"],
+    "dim_teams": ["team_id"],
+    "dim_seasons": ["competition_code", "season_id"],
+    "dim_date": ["date_day"],
+    "fact_matches": ["match_id"],
+    "fact_team_matches": ["match_id", "is_home"],
+    "fact_standings": ["competition_code", "season_id", "team_id", "matchday"],
+}
