@@ -34,7 +34,7 @@ def run_night(store: RawStore, prepared: load.PreparedLanding, competitions: Dat
     """Runs one drop date over the last saved state; without a store, from nothing."""
     spark, before = store.spark, store.state()
     age = quality.source_freshness(store.table("load_runs", state=before), str(load.batch_loaded_at(drop_date))).first()
-    after, result = load.apply_batch(store, before, prepared, load.Batch(drop_date))
+    after, (result,) = load.apply_batches(store, before, prepared, [load.Batch(drop_date)])
     if result.status == "failed":
         return Night(drop_date, age["state"], "failed", None, False)
     model = Model(spark, *[store.table(n, state=after) for n in RAW_TABLES], competitions)

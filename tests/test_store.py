@@ -79,6 +79,19 @@ def test_changes_are_traced_to_responses_and_kept_as_versions(env):
     assert {r.match_id for r in current.collect()} == {r.match_id for r in store.table("raw_matches").collect()}
 
 
+def test_pending_batches_are_stored_in_one_write_and_count_one_by_one(env):
+    spark, competitions, store = env
+    days = {"2026-11-21": {MATCHES: edited(1)}, "2026-11-22": {MATCHES: edited(4, {1028, 1029})},
+            "2026-11-23": {MATCHES: edited(5, set(range(1010, 1020)))}, "2026-11-24": {MATCHES: edited(4, {1027})}}
+    together = load.nightly_load(spark, store, landed(spark, days), competitions)
+    assert [(r.status, r.rows_changed, r.rows_deleted) for r in together] == [("success", 30, 0), ("success", 1, 2), ("failed", 0, 0), ("success", 2, 1)]
+    assert len(store.names(f"{store.root}/raw_matches")) == 2  # the empty table and the loaded one
+    single = RawStore(spark, session.scratch_path(spark, "test-store")).seed({})
+    for day, bodies in days.items():
+        load.nightly_load(spark, single, landed(spark, {day: bodies}), competitions)
+    assert contents(store) == contents(single)
+
+
 def test_a_bad_response_fails_only_its_season(env):
     spark, competitions, store = env
     runs = load.scoped_load(store, landed(spark, {"2026-11-21": {MATCHES: edited(1), f"{CODE}_matches_2025.json": "[]"}}), competitions)
