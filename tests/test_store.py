@@ -85,7 +85,7 @@ def test_pending_batches_are_stored_in_one_write_and_count_one_by_one(env):
             "2026-11-23": {MATCHES: edited(5, set(range(1010, 1020)))}, "2026-11-24": {MATCHES: edited(4, {1027})}}
     together = load.nightly_load(spark, store, landed(spark, days), competitions)
     assert [(r.status, r.rows_changed, r.rows_deleted) for r in together] == [("success", 30, 0), ("success", 1, 2), ("failed", 0, 0), ("success", 2, 1)]
-    assert len(store.names(f"{store.root}/raw_matches")) == 2  # the empty table and the loaded one
+    assert len(store.names(f"{store.root}/raw_matches")) == 1
     single = RawStore(spark, session.scratch_path(spark, "test-store")).seed({})
     for day, bodies in days.items():
         load.nightly_load(spark, single, landed(spark, {day: bodies}), competitions)
