@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from feed import CODE, SEASON, landing_rows, matches_body, season_matches
 from fixturelake import jobs, schemas, session
@@ -126,3 +127,13 @@ def test_inventory_lists_each_field_with_its_types(spark):
     want |= {("/b~0~1~2/*", t, 1, at[1], at[1]) for t in ("number", "string", "null", "array")}
     for levels in (2, 6):  # two levels are too few at first
         assert {tuple(r) for r in inventory.payload_fields(rows, levels).collect()} == want
+
+
+def test_payloads_that_differ_in_values_only_are_unfolded_once(spark):
+    # made-up payloads; the third has another field, the fourth is cut off
+    payloads = ['{"id": 1, "a:b": ["x", "y\\\\\\": 2"], "ok": true}', '{"id": -2.5e3, "a:b": ["", "z"], "ok": true}', '{"id": 1, "n": "1"}', '{"id": 1, "n": "1']
+    rows = spark.createDataFrame([(p,) for p in payloads], "payload string").withColumn("_loaded_at", F.lit(None).cast("timestamp_ntz"))
+    assert sorted(r.n_rows for r in inventory._shapes(rows).collect()) == [1, 1, 2]
+    found = {(r.path, r.type): r.n_rows for r in inventory.payload_fields(rows).collect()}
+    assert found == {("", "object"): 3, ("", "invalid"): 1, ("/id", "number"): 3, ("/a:b", "array"): 2, ("/a:b/*", "string"): 2,
+                     ("/ok", "boolean"): 2, ("/n", "string"): 1}
