@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feed import CODE, SEASON, landing_rows, matches_body, season_matches
 from fixturelake import jobs, schemas, session
-from fixturelake.operators import inventory
+from fixturelake.operators import history, inventory
 from fixturelake.plans import load, pipeline, publish
 from fixturelake.plans.refresh import MatchesTable
 from fixturelake.plans.store import RawStore
@@ -137,3 +137,11 @@ def test_payloads_that_differ_in_values_only_are_unfolded_once(spark):
     found = {(r.path, r.type): r.n_rows for r in inventory.payload_fields(rows).collect()}
     assert found == {("", "object"): 3, ("", "invalid"): 1, ("/id", "number"): 3, ("/a:b", "array"): 2, ("/a:b/*", "string"): 2,
                      ("/ok", "boolean"): 2, ("/n", "string"): 1}
+
+
+def test_match_versions_are_typed_before_they_are_ordered(spark):
+    given = spark.createDataFrame([], schemas.struct(schemas.RAW_SCHEMAS["raw_matches"]))
+    changes = spark.createDataFrame([], schemas.struct(schemas.CHANGES))
+    lines = history.match_history(given, changes)._jdf.queryExecution().analyzed().toString().splitlines()
+    parsed = [i for i, line in enumerate(lines) if "parse_json" in line]
+    assert parsed and max(i for i, line in enumerate(lines) if "Window" in line) < min(parsed)
