@@ -6,7 +6,7 @@ from fixturelake.plans import pipeline
 
 def test_refresh_equals_full_rebuild(spark, small_root):
     refreshed = jobs.refresh_standings(spark, small_root)
-    full = pipeline.loaded(spark, small_root).after().fact_standings
+    full = pipeline.loaded(spark, small_root).after.fact_standings
     assert refreshed.count() == full.count()
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
 

@@ -70,7 +70,7 @@ def test_match_fact_is_rewritten_by_season(spark, loaded, tmp_path):
 
 
 def test_refreshed_matches_equal_a_full_rebuild(spark, small_root):
-    assert differences(jobs.refresh_matches(spark, small_root), pipeline.loaded(spark, small_root).after().fact_matches) == 0
+    assert differences(jobs.refresh_matches(spark, small_root), pipeline.loaded(spark, small_root).after.fact_matches) == 0
 
 
 def test_ledger_agrees_with_the_stored_matches(spark, small_root):
@@ -89,7 +89,7 @@ def test_change_feed_leads_from_the_old_marts_to_the_new(spark, small_root, tmp_
     feed = jobs.mart_changes(spark, small_root, str(tmp_path))
     assert {r.mart for r in feed.select("mart").distinct().collect()} >= {"fact_matches", "fact_team_matches", "fact_standings"}
     w = pipeline.loaded(spark, small_root)
-    before, after = w.before().marts(), w.after().marts()
+    before, after = w.before.marts(), w.after.marts()
     for name in schemas.MART_NAMES:
         rows = spark.read.parquet(str(tmp_path / name))
         same = None
@@ -145,3 +145,8 @@ def test_match_versions_are_typed_before_they_are_ordered(spark):
     lines = history.match_history(given, changes)._jdf.queryExecution().analyzed().toString().splitlines()
     parsed = [i for i, line in enumerate(lines) if "parse_json" in line]
     assert parsed and max(i for i, line in enumerate(lines) if "Window" in line) < min(parsed)
+
+
+def test_modelled_layers_are_built_once_for_all_jobs(spark, small_root):
+    w = pipeline.LoadedWarehouse(spark, small_root)
+    assert w.before is w.before
