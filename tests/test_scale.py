@@ -15,3 +15,17 @@ def plan(df) -> str:
 def test_landed_bodies_are_spread_over_all_cores(spark, small_root):
     rows = landed_responses(read_table(spark, small_root, "responses"))
     assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_change_feed_shuffles_whole_rows_of_changed_keys_only(spark):
+    struct = schemas.struct(schemas.MART_CONTRACTS["fact_matches"])
+
+    def mart(*rows):
+        return spark.createDataFrame([tuple(r.get(c) for c in struct.fieldNames()) for r in rows], struct)
+
+    # a score that moves to the other side leaves the same values beside the nulls
+    before = mart({"match_id": 1, "home_score_ft": 2}, {"match_id": 2}, {"match_id": None}, {"match_id": 4}, {"match_id": 4})
+    after = mart({"match_id": 1, "away_score_ft": 2}, {"match_id": 2}, {"match_id": None}, {"match_id": 5})
+    feed = publish.changed_mart_rows("fact_matches", before, after)
+    assert {(r.match_id, r.change) for r in feed.collect()} == {(1, "changed"), (4, "removed"), (5, "added")} and feed.count() == 3
+    assert "LeftSemi" in plan(feed)
