@@ -29,3 +29,10 @@ def test_change_feed_shuffles_whole_rows_of_changed_keys_only(spark):
     feed = publish.changed_mart_rows("fact_matches", before, after)
     assert {(r.match_id, r.change) for r in feed.collect()} == {(1, "changed"), (4, "removed"), (5, "added")} and feed.count() == 3
     assert "LeftSemi" in plan(feed)
+
+
+def test_stored_files_stay_small_enough_to_parse_in_many_tasks(spark, small_root, monkeypatch):
+    monkeypatch.setattr(store, "FILE_ROWS", 100)
+    matches = read_table(spark, small_root, "raw_matches")
+    kept = store.RawStore(spark, session.scratch_path(spark, "test-store")).seed({"raw_matches": matches}).table("raw_matches")
+    assert len(kept.inputFiles()) >= matches.count() / 100 and kept.exceptAll(matches).isEmpty()
