@@ -12,6 +12,11 @@ def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_payloads_are_parsed_once_for_comparison(spark, small_root):
+    rows = merge.with_digest(read_table(spark, small_root, "raw_matches"), "match").select("match_id", "_canon")
+    assert plan(rows).lower().count("parse_json") + plan(rows).count("parseJson") == 1
+
+
 def test_landed_bodies_are_spread_over_all_cores(spark, small_root):
     rows = landed_responses(read_table(spark, small_root, "responses"))
     assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
