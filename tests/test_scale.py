@@ -12,6 +12,10 @@ def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_typed_matches_are_saved_by_column(spark, small_root):
+    assert Model.from_root(spark, small_root).stg_matches.inputFiles()
+
+
 def test_payloads_are_parsed_once_for_comparison(spark, small_root):
     rows = merge.with_digest(read_table(spark, small_root, "raw_matches"), "match").select("match_id", "_canon")
     assert plan(rows).lower().count("parse_json") + plan(rows).count("parseJson") == 1
