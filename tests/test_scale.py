@@ -16,6 +16,11 @@ def test_typed_matches_are_saved_by_column(spark, small_root):
     assert Model.from_root(spark, small_root).stg_matches.inputFiles()
 
 
+def test_stored_league_table_is_built_once(spark, small_root):
+    w = pipeline.loaded(spark, small_root)
+    assert w.stored_standings is w.stored_standings and "Window" not in plan(w.stored_standings)
+
+
 def test_payloads_are_parsed_once_for_comparison(spark, small_root):
     rows = merge.with_digest(read_table(spark, small_root, "raw_matches"), "match").select("match_id", "_canon")
     assert plan(rows).lower().count("parse_json") + plan(rows).count("parseJson") == 1
