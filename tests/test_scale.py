@@ -21,6 +21,10 @@ def test_stored_league_table_is_built_once(spark, small_root):
     assert w.stored_standings is w.stored_standings and "Window" not in plan(w.stored_standings)
 
 
+def test_league_table_unfolds_matches_into_sides_once(spark, small_root):
+    assert "Generate" not in plan(Model.from_root(spark, small_root).fact_standings)
+
+
 def test_payloads_are_parsed_once_for_comparison(spark, small_root):
     rows = merge.with_digest(read_table(spark, small_root, "raw_matches"), "match").select("match_id", "_canon")
     assert plan(rows).lower().count("parse_json") + plan(rows).count("parseJson") == 1
