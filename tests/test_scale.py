@@ -35,6 +35,12 @@ def test_landed_bodies_are_spread_over_all_cores(spark, small_root):
     assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
 
 
+def test_gate_unfolds_listed_matches_once(spark, small_root):
+    w = pipeline.LoadedWarehouse(spark, small_root)
+    failures = load.batch_failures(w.responses, w.competitions, w.given("raw_matches"), load.batch_loaded_at(load.drop_dates(w.responses)[0]))
+    assert "Generate" not in plan(failures)
+
+
 def test_change_feed_shuffles_whole_rows_of_changed_keys_only(spark):
     struct = schemas.struct(schemas.MART_CONTRACTS["fact_matches"])
 
