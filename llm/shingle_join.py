@@ -96,7 +96,8 @@ def allocation(band: int, num: int, den: int) -> tuple[int, bool, int]:
     ``spare`` segments at least agree, whatever the differences spoil.  The cost
     of an allocation is the number of entries that a set gets.
     """
-    low, high = math.ceil(BAND ** band), BAND ** (band + 1)
+    # the smaller set of a pair may lie below the band, and fills as few segments as its size allows
+    low, high = math.ceil(BAND ** band * num / den), BAND ** (band + 1)
     # |A ∩ B| >= t |A ∪ B| leaves at most (|A| + |B|) (1 - t) / (1 + t) shingles in one set only
     differing = int(2 * high * (den - num) / (den + num) + 1e-9)
     if not differing:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from llm.repeated_passages import remove_repeats
-from llm.shingle_join import keep_first, near_duplicates
+from llm.shingle_join import index_entries, keep_first, near_duplicates
 from llm.top_scores import top_vectors
 from llm.vector_links import near_vectors
 
@@ -55,6 +55,15 @@ def test_components_equal_brute_force(spark, width, num, den):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, g in enumerate(want) if i == g}
 
 
+@pytest.mark.parametrize("num, den", [(9, 10), (4, 5)])
+def test_sets_of_any_size_have_few_index_entries(num, den):
+    rng = np.random.default_rng(11)
+    sizes = [int(1000 * 1.04 ** k) for k in range(40)]
+    sets = [np.unique(rng.integers(0, 1 << 64, n, dtype=np.uint64)) for n in sizes]
+    entries = [len(index_entries(s, num, den)) for s in sets]
+    assert sum(entries) < sum(sizes)
+
+
 def test_documents_without_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c", "", 1), (None, "a b c", "", 2), (3, "a b c", "", 3), (3, "a b c", "", 3)], DOCS)
     assert sorted(r.row for r in keep_first(docs).collect()) == [1, 2, 3]
